@@ -207,3 +207,28 @@ def reconcile(stored: DataFrame, recounted: DataFrame) -> DataFrame:
                     F.coalesce("recounted", zero).alias("recounted"))
             .where(F.col("stored") != F.col("recounted"))
             .withColumn("diff", F.col("stored") - F.col("recounted")))
+
+
+COMPACTED_WRITER = "compacted"
+
+
+def compact(effective: DataFrame, compacted_at) -> DataFrame:
+    """Fold effective delta rows into one row per cell, in the delta schema.
+
+    Each writer's newest batch is kept as written, because a restarted stream
+    may still write that batch again; its later write must replace it under the
+    usual rule. Everything older is summed into rows of writer ``compacted``,
+    batch 0, stamped ``compacted_at``. Totals over the result equal totals over
+    the input, and stay equal after any later writes.
+    """
+    newest = broadcast_if_small(
+        effective.groupBy("table_name", "writer_id").agg(F.max("batch_id").alias("newest")))
+    marked = effective.join(newest, ["table_name", "writer_id"])
+    kept = marked.where(F.col("batch_id") == F.col("newest")).select(*DELTA_COLUMNS)
+    folded = (marked.where(F.col("batch_id") != F.col("newest"))
+              .groupBy(*CELL).agg(F.sum("delta").alias("delta"))
+              .select("table_name", F.lit(COMPACTED_WRITER).alias("writer_id"),
+                      F.lit(0).cast("bigint").alias("batch_id"),
+                      _ts(compacted_at).alias("written_at"),
+                      "row_key", "family", "qualifier", "delta"))
+    return folded.unionByName(kept)
