@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from logcounts.functions.text import (
     decode_utf8, has_epoch_header, has_host_header, is_valid_utf8)
 from logcounts.functions.time import bucket_start, floor_seconds, micros_between
+from logcounts.operators.joins import broadcast_if_small
 
 RECORD_KEY = ["topic", "part_no", "msg_offset"]
 PARTITION_KEY = ["topic", "part_no"]
@@ -224,3 +225,48 @@ def hot_keys(records: DataFrame, k: int = 5) -> DataFrame:
     return (top.join(totals, "topic")
             .select("topic", "rank", decode_utf8("msg_key").alias("key"), "n",
                     (F.col("n") / F.col("topic_records")).alias("share")))
+
+
+def start_positions(commits: DataFrame, messages: DataFrame, group: str) -> DataFrame:
+    """Where ``group`` resumes each landed partition: its latest commit, or the
+    partition's first landed offset when it never committed."""
+    committed = latest_commits(commits.where(F.col("consumer_group") == group))
+    firsts = messages.groupBy(*PARTITION_KEY).agg(F.min("msg_offset").alias("first_offset"))
+    return (firsts.join(committed.select(*PARTITION_KEY, "committed_offset"), PARTITION_KEY, "left")
+            .select(*PARTITION_KEY,
+                    F.coalesce("committed_offset", "first_offset").alias("start_offset")))
+
+
+def from_positions(messages: DataFrame, starts: DataFrame) -> DataFrame:
+    """Rows at or after each partition's start offset (one start row per
+    partition, so the side is broadcast after a size check)."""
+    return (messages.join(broadcast_if_small(starts), PARTITION_KEY)
+            .where(F.col("msg_offset") >= F.col("start_offset")).drop("start_offset"))
+
+
+def positions_fingerprint(starts: DataFrame) -> str:
+    """Order-independent hash of a set of start positions, as hex."""
+    value = starts.agg(F.bit_xor(F.xxhash64(*PARTITION_KEY, "start_offset"))).first()[0]
+    return format((value or 0) & 0xFFFFFFFFFFFFFFFF, "016x")
+
+
+def next_positions(read: DataFrame, group: str) -> DataFrame:
+    """Commit rows moving ``group`` past everything in ``read``."""
+    return (read.groupBy(*PARTITION_KEY).agg((F.max("msg_offset") + 1).alias("next_offset"))
+            .select(F.lit(group).alias("consumer_group"), *PARTITION_KEY, "next_offset",
+                    F.current_timestamp().alias("committed_at"),
+                    F.lit(None).cast("string").alias("metadata")))
+
+
+def commit_positions(commits: DataFrame, path: str) -> None:
+    commits.write.mode("append").parquet(path)
+
+
+def starting_offsets_json(starts: DataFrame) -> str:
+    """Kafka ``startingOffsets`` JSON for start positions (one row per
+    partition, a bounded set read on the driver)."""
+    import json
+    spec: dict[str, dict[str, int]] = {}
+    for r in starts.collect():
+        spec.setdefault(r.topic, {})[str(r.part_no)] = int(r.start_offset)
+    return json.dumps(spec)
