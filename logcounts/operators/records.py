@@ -27,12 +27,16 @@ OFFSET_BLOCK = 1 << 20
 def distinct_records(messages: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per record, keeping ``columns`` (default: all).
 
-    Copies are identical, so whichever copy survives is the record. The
-    aggregation removes copies within each input split before the shuffle.
+    Landed copies of a record are identical in every column, so removing
+    repeated rows of the projection keeps exactly one row per record. Written
+    as ``distinct`` it is a hash aggregation over the projected columns, which
+    drops copies within each input split before the shuffle and never sorts
+    (keeping one value per key with ``first`` would force a sort-based
+    aggregation, since values are binary).
     """
     wanted = columns if columns is not None else messages.columns
     keep = list(dict.fromkeys(RECORD_KEY + list(wanted)))
-    return messages.select(*keep).dropDuplicates(RECORD_KEY)
+    return messages.select(*keep).distinct()
 
 
 def subscribe(messages: DataFrame, topics: list[str]) -> DataFrame:

@@ -21,7 +21,7 @@ from logcounts.plans import duck_sql as q
 from logcounts.plans.words import record_words
 from logcounts.session import fresh_dir
 from logcounts.sources import tables
-from logcounts.sources.counter_table import CounterTable, word_increments
+from logcounts.sources.counter_table import CounterTable, cell_counts, word_increments
 from logcounts.sources.schemas import COUNTER_DELTAS
 
 
@@ -210,11 +210,7 @@ def counter_table_create(spark: SparkSession, data_dir: str, root: str | None =
               .collect())
     created = [CounterTable.create(spark, f"{root}/{r.table_name}", r.table_name, list(r.families))
                for r in wanted]
-    counts = [t.cell_count() for t in created]
-    result = counts[0]
-    for more in counts[1:]:
-        result = result.unionByName(more)
-    return result
+    return cell_counts(created)
 
 
 COUNTER_TABLE_CREATE_SQL = "SELECT DISTINCT table_name, family, 0::BIGINT AS n_rows FROM stream_jobs"

@@ -144,10 +144,22 @@ class CounterTable:
 
     def cell_count(self) -> DataFrame:
         """Cells stored per family, zero for families with none."""
-        cells = self.totals().groupBy("family").agg(F.count(F.lit(1)).alias("n_rows"))
-        return (self.families().join(cells, "family", "left")
-                .select("table_name", "family",
-                        F.coalesce("n_rows", F.lit(0).cast("bigint")).alias("n_rows")))
+        return cell_counts([self])
+
+
+def cell_counts(tables: list["CounterTable"]) -> DataFrame:
+    """Cells stored per table and family, zero for families with none; one
+    plan over all the tables' writes."""
+    effective = tables[0].effective()
+    families = tables[0].families()
+    for t in tables[1:]:
+        effective = effective.unionByName(t.effective())
+        families = families.unionByName(t.families())
+    cells = (counters.cell_totals(effective).groupBy("table_name", "family")
+             .agg(F.count(F.lit(1)).alias("n_rows")))
+    return (families.join(cells, ["table_name", "family"], "left")
+            .select("table_name", "family",
+                    F.coalesce("n_rows", F.lit(0).cast("bigint")).alias("n_rows")))
 
 
 def word_increments(word_counts: DataFrame, row_key: str = DEFAULT_ROW_KEY,
