@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from logcounts.functions.text import (
     decode_utf8, has_epoch_header, has_host_header, is_valid_utf8)
 from logcounts.functions.time import bucket_start, floor_seconds, micros_between
-from logcounts.operators.joins import broadcast_if_small
+from logcounts.operators.joins import broadcast_if_small, small_enough
 
 RECORD_KEY = ["topic", "part_no", "msg_offset"]
 PARTITION_KEY = ["topic", "part_no"]
@@ -54,11 +54,13 @@ def text_records(records: DataFrame) -> DataFrame:
 
 
 def record_copies(messages: DataFrame, columns: list[str]) -> DataFrame:
-    """One row per record with ``copies``, its number of landed rows."""
-    others = [c for c in columns if c not in RECORD_KEY]
-    return (messages.groupBy(*RECORD_KEY)
-            .agg(F.count(F.lit(1)).alias("copies"),
-                 *[F.first(c).alias(c) for c in others]))
+    """One row per record with ``copies``, its number of landed rows.
+
+    Copies are identical in every column, so grouping by all ``columns`` (a
+    hash aggregation, partial counts before the shuffle) counts them.
+    """
+    keep = list(dict.fromkeys(RECORD_KEY + list(columns)))
+    return messages.groupBy(*keep).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def sorted_reasons(*checks: tuple[str, object]) -> F.Column:
@@ -158,19 +160,29 @@ def retry_duplicates(messages: DataFrame) -> DataFrame:
     """Records whose partition, key, value and producer time equal those of a
     record at a smaller offset, with the smallest such offset.
 
-    Content is compared byte for byte. Copies of one record share its offset, so
-    they never match each other and are collapsed at the end.
+    Content is compared byte for byte. A first pass shuffles only a 64-bit
+    fingerprint of key and value with the partition, producer time and
+    offset, and finds the groups that hold two different offsets; only
+    their records (a broadcast semi-join, when the groups are few) go through
+    the exact comparison. Otherwise every record is compared directly.
+    Copies of one record share its offset, so they never match each other.
     """
-    content = PARTITION_KEY + ["msg_key", "msg_value", "created_ts"]
+    exact = PARTITION_KEY + ["msg_key", "msg_value", "created_ts"]
     candidates = messages.where(F.col("msg_key").isNotNull() & F.col("msg_value").isNotNull()
                                 & F.col("created_ts").isNotNull())
-    first = Window.partitionBy(*content)
+    coarse = PARTITION_KEY + ["created_ts", "fp"]
+    hashed = candidates.withColumn("fp", F.xxhash64("msg_key", "msg_value"))
+    groups = (hashed.select(*coarse, "msg_offset").groupBy(*coarse)
+              .agg(F.min("msg_offset").alias("lo"), F.max("msg_offset").alias("hi"))
+              .where(F.col("lo") < F.col("hi")).select(*coarse))
+    if small_enough(groups):
+        candidates = hashed.join(F.broadcast(groups), coarse, "left_semi").drop("fp")
+    first = Window.partitionBy(*exact)
     return (candidates
-            .select(*content, "msg_offset",
-                    F.min("msg_offset").over(first).alias("original_offset"))
+            .select(*exact, "msg_offset", F.min("msg_offset").over(first).alias("original_offset"))
             .where(F.col("msg_offset") > F.col("original_offset"))
             .select(*PARTITION_KEY, "msg_offset", "original_offset")
-            .dropDuplicates(RECORD_KEY))
+            .distinct())
 
 
 def latest_commits(commits: DataFrame) -> DataFrame:

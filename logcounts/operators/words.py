@@ -75,22 +75,27 @@ def windowed_counts(token_rows: DataFrame, ts_col: str, length_s: int, slide_s:
             .select("window_start", "window_end", "word", "n"))
 
 
-def vocabulary(token_rows: DataFrame) -> DataFrame:
+def vocabulary(records: DataFrame, text_col: str = "msg_value") -> DataFrame:
     """Per word: occurrences, topics, records holding it, first and last arrival.
 
-    ``token_rows`` carries the record key, ``topic`` and ``appended_ts``. Three
-    aggregation levels (record, topic, word) each shrink the data before the
-    next shuffle, so no distinct aggregate needs to buffer values.
+    ``records`` has one row per record with ``topic``, ``appended_ts`` and the
+    text. Occurrences come from every token; the other figures from each
+    record's distinct words (``array_distinct`` inside the record), so no
+    shuffle ever carries one row per (record, word). Both sides are partial
+    aggregations before their shuffles and meet in a join on the word.
     """
-    per_record = (token_rows.groupBy("topic", "part_no", "msg_offset", "word")
-                  .agg(F.count(F.lit(1)).alias("n"), F.min("appended_ts").alias("ts")))
-    per_topic = (per_record.groupBy("word", "topic")
-                 .agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("records"),
-                      F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen")))
-    return (per_topic.groupBy("word")
-            .agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("topics"),
-                 F.sum("records").alias("records"),
-                 F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")))
+    words = records.select("topic", "appended_ts",
+                           split_words(decode_utf8(text_col)).alias("words"))
+    occurrences = count_words(words.select(F.explode("words").alias("word")))
+    per_topic = (words.select("topic", "appended_ts", F.explode(F.array_distinct("words")).alias("word"))
+                 .groupBy("word", "topic")
+                 .agg(F.count(F.lit(1)).alias("records"),
+                      F.min("appended_ts").alias("first_seen"), F.max("appended_ts").alias("last_seen")))
+    holders = (per_topic.groupBy("word")
+               .agg(F.count(F.lit(1)).alias("topics"), F.sum("records").alias("records"),
+                    F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")))
+    return (occurrences.join(holders, "word")
+            .select("word", "n", "topics", "records", "first_seen", "last_seen"))
 
 
 def first_seen_per_hour(token_rows: DataFrame, ts_col: str = "appended_ts") -> DataFrame:

@@ -178,8 +178,8 @@ TOP_WORDS_PER_TOPIC_SQL = (
 
 def word_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each word with its count, topics, records and first and last arrival."""
-    words = record_words(spark, data_dir, keep=[*rec.RECORD_KEY, "appended_ts"])
-    return w.vocabulary(words)
+    records = rec.distinct_records(tables.topic_messages(spark, data_dir), ["appended_ts", "msg_value"])
+    return w.vocabulary(records)
 
 
 WORD_VOCABULARY_SQL = (
