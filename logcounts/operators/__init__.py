@@ -1,0 +1 @@
+"""DataFrame operators: records, words, counter-table reads, sketches and joins."""

@@ -1,0 +1 @@
+"""Named jobs, each ``(spark, data_dir) -> DataFrame``, grouped by subject."""

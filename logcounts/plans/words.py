@@ -16,6 +16,7 @@ from logcounts.functions.time import bucket_start
 from logcounts.operators import records as rec
 from logcounts.operators import words as w
 from logcounts.plans import duck_sql as q
+from logcounts.session import fresh_dir
 from logcounts.sources import tables
 
 
@@ -176,10 +177,17 @@ TOP_WORDS_PER_TOPIC_SQL = (
     "GROUP BY ALL)) WHERE rank <= 10")
 
 
-def word_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each word with its count, topics, records and first and last arrival."""
+def word_vocabulary(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write the vocabulary table (each word with its count, topics, records
+    and first and last arrival) and return it as written."""
+    out = out or fresh_dir(spark, "word_vocabulary")
     records = rec.distinct_records(tables.topic_messages(spark, data_dir), ["appended_ts", "msg_value"])
-    return w.vocabulary(records)
+    w.vocabulary(records).write.mode("error").parquet(out)
+    return spark.read.schema(VOCABULARY_SCHEMA).parquet(out)
+
+
+VOCABULARY_SCHEMA = ("word string, n bigint, topics bigint, records bigint, "
+                     "first_seen timestamp, last_seen timestamp")
 
 
 WORD_VOCABULARY_SQL = (

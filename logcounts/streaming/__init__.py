@@ -1,0 +1 @@
+"""Structured Streaming jobs that keep counts in counter tables."""

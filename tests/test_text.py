@@ -94,3 +94,21 @@ def test_header_host_and_time(spark):
     df = spark.createDataFrame([(r[0],) for r in rows], T.StructType([T.StructField("h", HEADERS)]))
     got = df.select(header_host("h").alias("host"), header_epoch_millis("h").alias("ms")).collect()
     assert [(g.host, g.ms) for g in got] == [(r[1], r[2]) for r in rows]
+
+
+from collections import Counter
+
+from hypothesis import given, settings, strategies as st
+
+from logcounts.operators.words import count_words, tokens
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.text(alphabet=["a", "B", " ", "\t", " ", "é", ","], max_size=12)),
+                max_size=15))
+def test_word_counts_match_a_direct_count(spark, lines):
+    expected = Counter(t for line in lines if line is not None for t in java_split(line))
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    got = {r.word: r.n for r in count_words(tokens(df, "line", binary=False)).collect()}
+    assert got == dict(expected)
+    assert sum(got.values()) == sum(len(java_split(x)) for x in lines if x is not None)
