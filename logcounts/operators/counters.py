@@ -27,6 +27,14 @@ CELL = ["table_name", "row_key", "family", "qualifier"]
 DELTA_COLUMNS = BATCH + ["written_at", "row_key", "family", "qualifier", "delta"]
 
 
+def checked_sum(col: str) -> F.Column:
+    """64-bit sum that raises on overflow whatever the session's ANSI setting."""
+    total = F.try_sum(col)
+    overflowed = total.isNull() & (F.count(col) > 0)
+    return F.when(overflowed, F.raise_error(F.lit(f"ARITHMETIC_OVERFLOW: sum of {col} exceeds 64 bits"))
+                  ).otherwise(total).cast("bigint")
+
+
 def _ts(moment) -> F.Column:
     if isinstance(moment, F.Column):
         return moment
@@ -72,7 +80,7 @@ def effective_deltas(deltas: DataFrame, as_of=None, since=None,
 
 def cell_totals(effective: DataFrame) -> DataFrame:
     """One row per cell with at least one effective row; zero totals kept."""
-    return effective.groupBy(*CELL).agg(F.sum("delta").alias("total"))
+    return effective.groupBy(*CELL).agg(checked_sum("delta").alias("total"))
 
 
 def totals(deltas: DataFrame, as_of=None, since=None) -> DataFrame:
@@ -81,13 +89,13 @@ def totals(deltas: DataFrame, as_of=None, since=None) -> DataFrame:
 
 def qualifier_sums(effective: DataFrame) -> DataFrame:
     """Per table and qualifier, the sum over every row key and family."""
-    return effective.groupBy("table_name", "qualifier").agg(F.sum("delta").alias("total"))
+    return effective.groupBy("table_name", "qualifier").agg(checked_sum("delta").alias("total"))
 
 
 def row_qualifier_totals(effective: DataFrame) -> DataFrame:
     """Per table, row key and qualifier, summed over families."""
     return (effective.groupBy("table_name", "row_key", "qualifier")
-            .agg(F.sum("delta").alias("total")))
+            .agg(checked_sum("delta").alias("total")))
 
 
 def row_entries(cell_totals_df: DataFrame, table_name: str, row_key: str, family: str) -> DataFrame:
@@ -127,7 +135,7 @@ def row_stats(cell_totals_df: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("cells"),
                  F.count(F.when(F.col("total") == 0, 1)).alias("zero_cells"),
                  F.count(F.when(F.col("total") < 0, 1)).alias("negative_cells"),
-                 F.sum("total").alias("sum_total"),
+                 checked_sum("total").alias("sum_total"),
                  F.max("total").alias("max_total")))
 
 
@@ -226,9 +234,38 @@ def compact(effective: DataFrame, compacted_at) -> DataFrame:
     marked = effective.join(newest, ["table_name", "writer_id"])
     kept = marked.where(F.col("batch_id") == F.col("newest")).select(*DELTA_COLUMNS)
     folded = (marked.where(F.col("batch_id") != F.col("newest"))
-              .groupBy(*CELL).agg(F.sum("delta").alias("delta"))
+              .groupBy(*CELL).agg(checked_sum("delta").alias("delta"))
               .select("table_name", F.lit(COMPACTED_WRITER).alias("writer_id"),
                       F.lit(0).cast("bigint").alias("batch_id"),
                       _ts(compacted_at).alias("written_at"),
                       "row_key", "family", "qualifier", "delta"))
     return folded.unionByName(kept)
+
+
+def lookup_outcomes(requests: DataFrame, deltas: DataFrame) -> DataFrame:
+    """Why each lookup request returns what it returns.
+
+    ``hit``: the exact counter exists. ``null_qualifier``: nothing was named.
+    ``unknown_table``: the table has no writes. ``variant``: a stored counter of
+    the same row differs only by case or surrounding spaces. ``absent``:
+    nothing close is stored. All joins are on keys of the requests, whose
+    stored side is reduced to the requested rows first.
+    """
+    keys = ["table_name", "row_key", "qualifier"]
+    norm = F.lower(F.trim(F.col("qualifier")))
+    wanted_rows = broadcast_if_small(requests.select("table_name", "row_key").distinct())
+    stored = (row_qualifier_totals(effective_deltas(deltas, only=wanted_rows))
+              .select(*keys, F.lit(True).alias("exact")))
+    variants = (stored.select("table_name", "row_key", norm.alias("norm")).distinct()
+                .withColumn("variant", F.lit(True)))
+    written = deltas.select("table_name").distinct().withColumn("written", F.lit(True))
+    outcome = (F.when(F.col("qualifier").isNull(), "null_qualifier")
+               .when(F.col("exact"), "hit")
+               .when(F.col("written").isNull(), "unknown_table")
+               .when(F.col("variant"), "variant")
+               .otherwise("absent"))
+    return (requests.select("request_id", *keys, norm.alias("norm"))
+            .join(stored, keys, "left")
+            .join(variants, ["table_name", "row_key", "norm"], "left")
+            .join(written, "table_name", "left")
+            .select("request_id", "table_name", outcome.alias("outcome")))

@@ -88,6 +88,27 @@ COUNTER_LOOKUP_SQL = (
     "FROM cells GROUP BY ALL) SELECT request_id, coalesce(t.total, 0)::BIGINT AS total "
     "FROM counter_lookups l LEFT JOIN t USING (table_name, row_key, qualifier)")
 
+def lookup_miss_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lookup requests per table and outcome (hit, variant of a stored name,
+    absent, unknown table, no name), to explain lookups that return zero."""
+    outcomes = ctr.lookup_outcomes(tables.counter_lookups(spark, data_dir),
+                                   tables.counter_deltas(spark, data_dir))
+    return outcomes.groupBy("table_name", "outcome").agg(F.count(F.lit(1)).alias("requests"))
+
+
+LOOKUP_MISS_REPORT_SQL = (
+    q.WITH_EFFECTIVE + ", t AS (SELECT DISTINCT table_name, row_key, qualifier FROM effective), "
+    "v AS (SELECT DISTINCT table_name, row_key, lower(trim(qualifier)) AS norm FROM t), "
+    "w AS (SELECT DISTINCT table_name FROM counter_deltas) "
+    "SELECT l.table_name, CASE WHEN l.qualifier IS NULL THEN 'null_qualifier' "
+    "WHEN EXISTS (SELECT 1 FROM t WHERE t.table_name = l.table_name AND t.row_key = l.row_key "
+    "AND t.qualifier = l.qualifier) THEN 'hit' "
+    "WHEN l.table_name NOT IN (SELECT table_name FROM w) THEN 'unknown_table' "
+    "WHEN EXISTS (SELECT 1 FROM v WHERE v.table_name = l.table_name AND v.row_key = l.row_key "
+    "AND v.norm = lower(trim(l.qualifier))) THEN 'variant' ELSE 'absent' END AS outcome, "
+    "count(*) AS requests FROM counter_lookups l GROUP BY ALL")
+
+
 ENTRIES_TABLE, ENTRIES_ROW, ENTRIES_FAMILY = "word_totals", "Counter", "c"
 
 
