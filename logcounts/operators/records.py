@@ -79,26 +79,44 @@ def message_reasons(records_with_copies: DataFrame) -> DataFrame:
     ))
 
 
-def event_reasons(events: DataFrame) -> DataFrame:
-    """Add ``reasons`` for each log event.
-
-    ``redelivered`` marks events whose body and header list (order included,
-    null equal to null) already arrived under a smaller ``event_id``. The first
-    id per content comes from an aggregation, which collapses repeated content
-    within each split before the shuffle; the join back is a plain equi-join, so
-    adaptive execution can split a very common content group.
+def redelivered_events(events: DataFrame) -> DataFrame:
+    """``(event_id)`` of events whose body and header list (order included,
+    null equal to null) already arrived under a smaller ``event_id``.
+
+    A first aggregation shuffles only a 64-bit fingerprint of the content with
+    the smallest id and a count; content is compared exactly only for events
+    whose fingerprint repeats (a broadcast semi-join when those are few, else
+    all events). Repeated content, however common, is pre-aggregated within
+    each task before any shuffle.
     """
-    content = ["body", "headers"]
-    first_ids = events.groupBy(*content).agg(F.min("event_id").alias("first_id"))
-    cond = [events["body"] == first_ids["body"],
-            events["headers"].eqNullSafe(first_ids["headers"])]
-    joined = events.join(first_ids, cond, "left").select(events["*"], first_ids["first_id"])
+    hashed = events.select("event_id", "body", "headers",
+                           F.xxhash64("body", "headers").alias("fp"))
+    repeated = (hashed.groupBy("fp").agg(F.count(F.lit(1)).alias("n"))
+                .where(F.col("n") > 1).select("fp"))
+    suspects = hashed
+    if small_enough(repeated):
+        suspects = hashed.join(F.broadcast(repeated), "fp", "left_semi")
+    content = ["fp", "body", "headers"]
+    first_ids = suspects.groupBy(*content).agg(F.min("event_id").alias("first_id"))
+    cond = [suspects["fp"] == first_ids["fp"], suspects["body"] == first_ids["body"],
+            suspects["headers"].eqNullSafe(first_ids["headers"])]
+    return (suspects.join(first_ids, cond)
+            .where(suspects["event_id"] > first_ids["first_id"])
+            .select(suspects["event_id"]))
+
+
+def event_reasons(events: DataFrame) -> DataFrame:
+    """Add ``reasons`` for each log event: bad_utf8, no_host, bad_timestamp and
+    redelivered (see ``redelivered_events``; the ids are broadcast when few)."""
+    again = redelivered_events(events).withColumn("again", F.lit(True))
+    again = broadcast_if_small(again)
+    joined = events.join(again, "event_id", "left")
     return joined.withColumn("reasons", sorted_reasons(
         ("bad_utf8", F.coalesce(~is_valid_utf8("body"), F.lit(False))),
         ("no_host", ~has_host_header("headers")),
         ("bad_timestamp", ~has_epoch_header("headers")),
-        ("redelivered", F.col("event_id") > F.col("first_id")),
-    )).drop("first_id")
+        ("redelivered", F.coalesce(F.col("again"), F.lit(False))),
+    )).drop("again")
 
 
 def partition_stats(messages: DataFrame) -> DataFrame:
