@@ -20,6 +20,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logcounts.functions.time import bucket_start
 from logcounts.operators.joins import broadcast_if_small
 
 BATCH = ["table_name", "writer_id", "batch_id"]
@@ -269,3 +270,19 @@ def lookup_outcomes(requests: DataFrame, deltas: DataFrame) -> DataFrame:
             .join(variants, ["table_name", "row_key", "norm"], "left")
             .join(written, "table_name", "left")
             .select("request_id", "table_name", outcome.alias("outcome")))
+
+
+def write_volume(deltas: DataFrame) -> DataFrame:
+    """Per table and UTC day of ``written_at``: batch writes, delta rows and
+    distinct cells written, the figures that size compaction and show how fast
+    small files accumulate. Replays count as writes here."""
+    day = bucket_start("written_at", 86400).alias("day")
+    rows = deltas.select(*DELTA_COLUMNS).dropDuplicates().select("*", day)
+    per_write = (rows.groupBy("table_name", "day", "writer_id", "batch_id", "written_at")
+                 .agg(F.count(F.lit(1)).alias("rows")))
+    cells = (rows.select("table_name", "day", "row_key", "family", "qualifier").distinct()
+             .groupBy("table_name", "day").agg(F.count(F.lit(1)).alias("cells")))
+    return (per_write.groupBy("table_name", "day")
+            .agg(F.count(F.lit(1)).alias("writes"), F.sum("rows").alias("rows"))
+            .join(cells, ["table_name", "day"])
+            .select("table_name", "day", "writes", "rows", "cells"))

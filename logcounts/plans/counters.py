@@ -173,6 +173,18 @@ COUNTER_BATCH_AUDIT_SQL = (
     "FROM b GROUP BY ALL")
 
 
+def counter_write_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per counter table and day: batch writes, delta rows and cells written."""
+    return ctr.write_volume(tables.counter_deltas(spark, data_dir))
+
+
+COUNTER_WRITE_VOLUME_SQL = (
+    "WITH d AS (SELECT DISTINCT *, date_trunc('day', written_at AT TIME ZONE 'UTC') AS day "
+    "FROM counter_deltas) SELECT table_name, day, count(DISTINCT (writer_id, batch_id, written_at)) "
+    "AS writes, count(*) AS rows, count(DISTINCT (row_key, family, qualifier)) AS cells "
+    "FROM d GROUP BY ALL")
+
+
 def counter_top_qualifiers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` counters with the largest totals in each counter row."""
     summed = row_counter_sum(spark, data_dir)
