@@ -54,3 +54,29 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared checkpoint folder."""
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+# Target bytes per input split and per shuffle partition at large scale.
+PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def scale_conf(input_bytes: int, max_partitions: int = 100_000) -> dict[str, str]:
+    """Settings for a job reading about ``input_bytes``: input splits and
+    initial shuffle partitions of ~256 MiB, which adaptive execution then
+    coalesces (small stages) or splits (skewed partitions)."""
+    partitions = max(8, min(max_partitions, -(-input_bytes // PARTITION_BYTES)))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(PARTITION_BYTES),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(PARTITION_BYTES // 2),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+    }
+
+
+# Streaming state (record keys kept to drop copies) in RocksDB on local disk,
+# checkpointed incrementally, instead of executor heap.
+STREAMING_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
