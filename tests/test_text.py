@@ -49,6 +49,7 @@ def test_split_words_matches_java_rules_on_all_short_strings(spark):
         assert got[line] == java_split(line), repr(line)
 
 
+# Byte strings made up for the test, most of them deliberately ill-formed UTF-8.
 DECODE_CASES = [
     (b"a\xffb", "a�b"),
     (b"\xe2\x82", "�"),
@@ -58,7 +59,6 @@ DECODE_CASES = [
     (b"caf\xc3\xa9", "café"),
     (b"\xc0\xaf", "��"),
     (b"a\xe2\x82b\xf0\x9f\x98", "a�b�"),
-    # Latin-1 bytes, made up for the test.
     (b"na\xefve", "na�ve"),
     (None, None),
 ]
