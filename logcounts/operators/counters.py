@@ -62,7 +62,8 @@ def latest_writes(deltas: DataFrame, as_of=None) -> DataFrame:
 def effective_deltas(deltas: DataFrame, as_of=None, since=None,
                      only: DataFrame | None = None) -> DataFrame:
     """Delta rows that count: each batch's latest write (as of ``as_of``), only
-    if that write is at or after ``since``, with repeated rows once.
+    if that write is at or after ``since`` (one moment, or a dict of moments
+    by table name), with repeated rows once.
 
     ``only`` restricts the result to rows matching it on its columns; the
     latest write of a batch is still found over all of the batch's rows.
@@ -71,7 +72,14 @@ def effective_deltas(deltas: DataFrame, as_of=None, since=None,
     if as_of is not None:
         rows = rows.where(F.col("written_at") <= _ts(as_of))
     latest = latest_writes(rows)
-    if since is not None:
+    if isinstance(since, dict):
+        # Reset moments per table: a table without one keeps every write.
+        moment = F.lit(None).cast("timestamp")
+        for name, at in since.items():
+            if at is not None:
+                moment = F.when(F.col("table_name") == name, _ts(at)).otherwise(moment)
+        latest = latest.where(moment.isNull() | (F.col("written_at") >= moment))
+    elif since is not None:
         latest = latest.where(F.col("written_at") >= _ts(since))
     latest = broadcast_if_small(latest)
     if only is not None:

@@ -66,9 +66,12 @@ class CounterTable:
     def create(cls, spark: SparkSession, path: str, name: str, families: list[str],
                base: DataFrame | None = None) -> "CounterTable":
         """Create an empty table with its families; fail if ``path`` holds one."""
-        meta = spark.createDataFrame(
-            [(name, fam, dt.datetime.now(dt.timezone.utc), STORAGE_OPTIONS)
-             for fam in dict.fromkeys(families)], _META)
+        options = F.create_map(*[F.lit(x) for pair in STORAGE_OPTIONS.items() for x in pair])
+        meta = spark.range(1).select(
+            F.lit(name).alias("table_name"),
+            F.explode(F.array(*[F.lit(f) for f in dict.fromkeys(families)])).alias("family"),
+            F.current_timestamp().alias("created_at"),
+            options.alias("options"))
         try:
             meta.coalesce(1).write.mode("error").parquet(f"{path.rstrip('/')}/_meta")
         except AnalysisException as exc:
@@ -105,8 +108,8 @@ class CounterTable:
         Nothing is deleted; a reset moment is recorded and readers skip older
         batch writes, so later increments start from zero.
         """
-        moment = at or dt.datetime.now(dt.timezone.utc)
-        (self.spark.createDataFrame([(moment,)], _RESETS).coalesce(1)
+        stamp = counters._ts(at) if at is not None else F.current_timestamp()
+        (self.spark.range(1).select(stamp.alias("reset_at"))
          .write.mode("append").parquet(f"{self.path}/_resets"))
 
     # -- reading ----------------------------------------------------------
@@ -147,15 +150,23 @@ class CounterTable:
         return cell_counts([self])
 
 
+def union_totals(tables: list["CounterTable"]) -> DataFrame:
+    """Cell totals of several counter tables, read as one plan: one index of
+    latest writes and one aggregation for all of them, each table's reset
+    applied to its own writes."""
+    deltas = tables[0].deltas()
+    for t in tables[1:]:
+        deltas = deltas.unionByName(t.deltas())
+    resets = {t.name: t.last_reset() for t in tables}
+    return counters.cell_totals(counters.effective_deltas(deltas, since=resets))
+
+
 def cell_counts(tables: list["CounterTable"]) -> DataFrame:
-    """Cells stored per table and family, zero for families with none; one
-    plan over all the tables' writes."""
-    effective = tables[0].effective()
+    """Cells stored per table and family, zero for families with none."""
     families = tables[0].families()
     for t in tables[1:]:
-        effective = effective.unionByName(t.effective())
         families = families.unionByName(t.families())
-    cells = (counters.cell_totals(effective).groupBy("table_name", "family")
+    cells = (union_totals(tables).groupBy("table_name", "family")
              .agg(F.count(F.lit(1)).alias("n_rows")))
     return (families.join(cells, ["table_name", "family"], "left")
             .select("table_name", "family",
