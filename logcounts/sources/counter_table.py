@@ -29,12 +29,15 @@ from logcounts.operators import counters
 from logcounts.sources.schemas import COUNTER_FILE
 
 # Storage options of every counter table: Snappy compression, 64 KiB pages,
-# and Parquet bloom filters on the row key and the qualifier.
+# and Parquet bloom filters on the row key and the qualifier. Adaptive sizing
+# fits each filter to the distinct values actually written; a fixed-size
+# filter would add about 1 MiB to every file, even a 50-row micro-batch.
 STORAGE_OPTIONS = {
     "compression": "snappy",
     "parquet.page.size": str(64 * 1024),
     "parquet.bloom.filter.enabled#row_key": "true",
     "parquet.bloom.filter.enabled#qualifier": "true",
+    "parquet.bloom.filter.adaptive.enabled": "true",
 }
 
 DEFAULT_ROW_KEY = "Counter"
