@@ -60,13 +60,15 @@ def latest_writes(deltas: DataFrame, as_of=None) -> DataFrame:
 
 
 def effective_deltas(deltas: DataFrame, as_of=None, since=None,
-                     only: DataFrame | None = None) -> DataFrame:
+                     only: DataFrame | None = None, distinct: bool = True) -> DataFrame:
     """Delta rows that count: each batch's latest write (as of ``as_of``), only
     if that write is at or after ``since`` (one moment, or a dict of moments
     by table name), with repeated rows once.
 
     ``only`` restricts the result to rows matching it on its columns; the
     latest write of a batch is still found over all of the batch's rows.
+    ``distinct=False`` skips removing repeated rows (a shuffle of every row)
+    for inputs that cannot hold any, such as writes made by ``CounterTable``.
     """
     rows = deltas.select(*DELTA_COLUMNS)
     if as_of is not None:
@@ -84,7 +86,8 @@ def effective_deltas(deltas: DataFrame, as_of=None, since=None,
     latest = broadcast_if_small(latest)
     if only is not None:
         rows = rows.join(only, only.columns, "left_semi")
-    return rows.join(latest, BATCH + ["written_at"], "left_semi").dropDuplicates()
+    effective = rows.join(latest, BATCH + ["written_at"], "left_semi")
+    return effective.dropDuplicates() if distinct else effective
 
 
 def cell_totals(effective: DataFrame) -> DataFrame:

@@ -267,7 +267,7 @@ def counter_table_increment(spark: SparkSession, data_dir: str, root: str | None
     batch = word_increments(w.count_words(words))
     writer = f"increment-{INCREMENT_TOPIC}-{lo:%Y%m%d}"
     for _ in range(2):
-        table.write_batch(batch, writer, 0)
+        table.write_batch(batch, writer, 0, one_row_per_cell=True)
     return table.totals()
 
 
@@ -322,7 +322,7 @@ def batch_word_counters_backfill(spark: SparkSession, data_dir: str,
     table = CounterTable(spark, f"{root}/{BACKFILL_TABLE}", BACKFILL_TABLE)
     counts = w.count_words(record_words(spark, data_dir))
     for _ in range(2):
-        table.write_batch(word_increments(counts), BACKFILL_WRITER, 0)
+        table.write_batch(word_increments(counts), BACKFILL_WRITER, 0, one_row_per_cell=True)
     return table.totals().select("row_key", "family", "qualifier", "total")
 
 

@@ -86,18 +86,24 @@ class CounterTable:
 
     # -- writing ----------------------------------------------------------
     def write_batch(self, cells: DataFrame, writer_id: str, batch_id: int,
-                    written_at: dt.datetime | None = None) -> None:
+                    written_at: dt.datetime | None = None, one_row_per_cell: bool = False) -> None:
         """Write one batch of ``(row_key, family, qualifier, delta)`` rows.
 
-        The batch replaces any earlier write of the same ``(writer_id,
-        batch_id)``; other batches are untouched.
+        Rows for the same cell add up, so every write holds each cell once;
+        callers whose rows come from an aggregation keyed by the cell pass
+        ``one_row_per_cell=True`` to skip that step. The batch replaces any
+        earlier write of the same ``(writer_id, batch_id)``; other batches are
+        untouched.
         """
         stamp = (F.timestamp_micros(F.lit(int(written_at.timestamp() * 1_000_000)))
                  if written_at else F.current_timestamp())
-        rows = cells.select(
-            stamp.alias("written_at"),
-            F.col("row_key").cast("string"), F.col("family").cast("string"),
-            F.col("qualifier").cast("string"), F.col("delta").cast("bigint"),
+        summed = cells.select(F.col("row_key").cast("string"), F.col("family").cast("string"),
+                              F.col("qualifier").cast("string"), F.col("delta").cast("bigint"))
+        if not one_row_per_cell:
+            summed = (summed.groupBy("row_key", "family", "qualifier")
+                      .agg(counters.checked_sum("delta").alias("delta")))
+        rows = summed.select(
+            stamp.alias("written_at"), "row_key", "family", "qualifier", "delta",
             F.lit(writer_id).alias("writer_id"), F.lit(batch_id).cast("bigint").alias("batch_id"))
         (rows.write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
@@ -126,11 +132,12 @@ class CounterTable:
                              "written_at", "row_key", "family", "qualifier", "delta")
 
     def deltas(self) -> DataFrame:
-        """History plus stored delta rows, in the common delta schema."""
+        """History plus stored delta rows, in the common delta schema, each
+        row once: landed history may repeat rows, own writes never do."""
         own = self.stored_deltas()
         if self.base is None:
             return own
-        return self.base.select(*own.columns).unionByName(own)
+        return self.base.select(*own.columns).dropDuplicates().unionByName(own)
 
     def last_reset(self):
         """The latest reset moment, or None (read from the tiny reset log)."""
@@ -142,7 +149,8 @@ class CounterTable:
         return rows[0][0] if rows else None
 
     def effective(self, as_of=None) -> DataFrame:
-        return counters.effective_deltas(self.deltas(), as_of=as_of, since=self.last_reset())
+        return counters.effective_deltas(self.deltas(), as_of=as_of, since=self.last_reset(),
+                                         distinct=False)
 
     def totals(self, as_of=None) -> DataFrame:
         """Current total of every cell with at least one effective write."""
@@ -161,7 +169,7 @@ def union_totals(tables: list["CounterTable"]) -> DataFrame:
     for t in tables[1:]:
         deltas = deltas.unionByName(t.deltas())
     resets = {t.name: t.last_reset() for t in tables}
-    return counters.cell_totals(counters.effective_deltas(deltas, since=resets))
+    return counters.cell_totals(counters.effective_deltas(deltas, since=resets, distinct=False))
 
 
 def cell_counts(tables: list["CounterTable"]) -> DataFrame:

@@ -127,3 +127,13 @@ def test_map_round_trip(spark, entries):
         (r, q, v) for (r, q), v in summed.items())
     sizes = {r.row_key: r.n for r in maps.groupBy("row_key").agg(F.sum("n_counters").alias("n")).collect()}
     assert sizes == {r: sum(1 for (rr, _) in summed if rr == r) for r in {k[0] for k in summed}}
+
+
+def test_rows_of_one_cell_in_a_batch_add_up(spark, table):
+    table.write_batch(cells(spark, [("Counter", "c", "a", 1), ("Counter", "c", "a", 2),
+                                    ("Counter", "c", "b", 1)]), "w", 0)
+    table.write_batch(cells(spark, [("Counter", "c", "a", 1), ("Counter", "c", "a", 2),
+                                    ("Counter", "c", "b", 1)]), "w", 0)
+    assert totals(table) == {("Counter", "a"): 3, ("Counter", "b"): 1}
+    per_write = table.stored_deltas().groupBy("row_key", "qualifier").count().collect()
+    assert all(r["count"] == 1 for r in per_write)
