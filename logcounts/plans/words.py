@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logcounts.functions.text import decode_utf8, header_host, parse_topic_list
-from logcounts.functions.time import bucket_start
 from logcounts.operators import records as rec
 from logcounts.operators import words as w
 from logcounts.plans import duck_sql as q

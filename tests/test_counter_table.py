@@ -1,7 +1,6 @@
 """Counter table semantics on small hand-built batches."""
 
 import datetime as dt
-import uuid
 
 import pytest
 from hypothesis import given, settings, strategies as st
