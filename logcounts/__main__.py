@@ -42,7 +42,8 @@ def main(argv: list[str] | None = None) -> None:
     create.add_argument("--root", required=True)
     jobs = sub.add_parser("run-jobs", help="run every enabled configured counting job")
     jobs.add_argument("--settings", required=True)
-    jobs.add_argument("--landing", required=True, help="folder of landed topic record files")
+    jobs.add_argument("--landing", required=True,
+                      help="folder of landed topic record files named topic_messages*.parquet")
     jobs.add_argument("--root", required=True)
     jobs.add_argument("--drain", action="store_true", help="process what has landed, then stop")
     run = sub.add_parser("run", help="run one named batch job and write its result")
@@ -61,7 +62,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "run-jobs":
         settings = spark.read.schema(STREAM_JOBS).parquet(args.settings)
         trigger = {"availableNow": True} if args.drain else None
-        run_configured_jobs(spark, settings, lambda: src.topic_file_stream(spark, args.landing, glob=None),
+        run_configured_jobs(spark, settings, lambda: src.topic_file_stream(spark, args.landing),
                             args.root, trigger=trigger)
         if not args.drain:
             spark.streams.awaitAnyTermination()
