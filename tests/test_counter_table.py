@@ -136,3 +136,46 @@ def test_rows_of_one_cell_in_a_batch_add_up(spark, table):
     assert totals(table) == {("Counter", "a"): 3, ("Counter", "b"): 1}
     per_write = table.stored_deltas().groupBy("row_key", "qualifier").count().collect()
     assert all(r["count"] == 1 for r in per_write)
+
+
+T0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+DELTA_SCHEMA = ("table_name string, writer_id string, batch_id bigint, written_at timestamp, "
+                "row_key string, family string, qualifier string, delta bigint")
+
+
+def brute_force_totals(rows, as_of=None):
+    """The replay rule written out directly, on Python tuples."""
+    if as_of is not None:
+        rows = [r for r in rows if r[3] <= as_of]
+    latest = {}
+    for r in rows:
+        key = r[:3]
+        latest[key] = max(latest.get(key, r[3]), r[3])
+    totals = {}
+    for r in set(rows):
+        if r[3] == latest[r[:3]]:
+            cell = (r[0], r[4], r[5], r[6])
+            totals[cell] = totals.get(cell, 0) + r[7]
+    return totals
+
+
+row_strategy = st.tuples(
+    st.sampled_from(["t", "u"]), st.sampled_from(["w1", "w2"]), st.integers(0, 3),
+    st.integers(0, 3).map(lambda h: T0 + dt.timedelta(hours=h)),
+    st.sampled_from(["Counter", "Topic"]), st.sampled_from(["c", "w"]),
+    st.sampled_from(["a", "A", "", " a"]), st.integers(-3, 5))
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(row_strategy, min_size=1, max_size=25), st.integers(0, 3))
+def test_replay_rule_matches_brute_force(spark, rows, cutoff_hours):
+    # Repeat some rows, as landed copies of a write would.
+    rows = rows + rows[: len(rows) // 3]
+    df = spark.createDataFrame(rows, DELTA_SCHEMA)
+    got = {(r.table_name, r.row_key, r.family, r.qualifier): r.total
+           for r in ctr.totals(df).collect()}
+    assert got == brute_force_totals(rows)
+    as_of = T0 + dt.timedelta(hours=cutoff_hours)
+    got_then = {(r.table_name, r.row_key, r.family, r.qualifier): r.total
+                for r in ctr.totals(df, as_of=as_of).collect()}
+    assert got_then == brute_force_totals(rows, as_of)
