@@ -92,8 +92,3 @@ def parse_topic_list(topics: str) -> list[str]:
         if item:
             seen.setdefault(item, None)
     return list(seen)
-
-
-def topic_items(topics) -> Column:
-    """Column form of ``parse_topic_list`` for a column of typed lists."""
-    return F.array_distinct(F.filter(F.split(_col(topics), ","), lambda t: t != ""))
