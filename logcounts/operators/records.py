@@ -304,3 +304,14 @@ def starting_offsets_json(starts: DataFrame) -> str:
     for r in starts.collect():
         spec.setdefault(r.topic, {})[str(r.part_no)] = int(r.start_offset)
     return json.dumps(spec)
+
+
+def arrivals_per_minute(messages: DataFrame) -> DataFrame:
+    """Per topic and UTC minute of broker time: distinct records and their
+    value bytes, the load a micro-batch of that length has to absorb. Values
+    are reduced to their length before the copy-removing shuffle."""
+    per_record = messages.select(
+        *RECORD_KEY, bucket_start("appended_ts", 60).alias("minute_start"),
+        F.coalesce(F.octet_length("msg_value"), F.lit(0)).cast("bigint").alias("nbytes")).distinct()
+    return (per_record.groupBy("topic", "minute_start")
+            .agg(F.count(F.lit(1)).alias("records"), F.sum("nbytes").alias("value_bytes")))

@@ -181,3 +181,15 @@ def event_count_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
 EVENT_COUNT_PER_MINUTE_SQL = (
     f"WITH {q.RECORDS} SELECT topic, date_trunc('minute', created_ts) AS minute_start, count(*) AS n "
     "FROM records WHERE created_ts IS NOT NULL GROUP BY ALL")
+
+
+def arrival_rate_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records and value bytes per topic per minute of arrival, to size
+    trigger intervals and per-trigger limits."""
+    return rec.arrivals_per_minute(tables.topic_messages(spark, data_dir))
+
+
+ARRIVAL_RATE_PER_MINUTE_SQL = (
+    f"WITH {q.RECORDS} SELECT topic, date_trunc('minute', appended_ts) AS minute_start, "
+    "count(*) AS records, sum(coalesce(octet_length(msg_value), 0))::BIGINT AS value_bytes "
+    "FROM records GROUP BY ALL")
