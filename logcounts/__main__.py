@@ -35,6 +35,7 @@ def find_job(name: str):
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run the chosen command."""
     parser = argparse.ArgumentParser(prog="logcounts")
     sub = parser.add_subparsers(dest="command", required=True)
     create = sub.add_parser("create-tables", help="create the counter tables named in the settings")

@@ -49,10 +49,12 @@ def split_words(line) -> Column:
 
 
 def ascii_lower(text) -> Column:
+    """Lower-case ASCII letters only."""
     return F.translate(_col(text), ASCII_UPPER, ASCII_LOWER)
 
 
 def strip_ascii_space(text) -> Column:
+    """Remove leading and trailing ASCII white space."""
     return F.regexp_replace(_col(text), f"^{ASCII_SPACE_CLASS}+|{ASCII_SPACE_CLASS}+$", "")
 
 
@@ -64,6 +66,7 @@ def header_host(headers) -> Column:
 
 
 def has_host_header(headers) -> Column:
+    """Whether some header is named ``host`` in any ASCII case (false for null)."""
     return F.coalesce(
         F.exists(_col(headers), lambda h: ascii_lower(h["name"]) == "host"), F.lit(False))
 
@@ -78,6 +81,7 @@ def header_epoch_millis(headers) -> Column:
 
 
 def has_epoch_header(headers) -> Column:
+    """Whether some header named exactly ``timestamp`` holds only ASCII digits."""
     return F.coalesce(
         F.exists(_col(headers),
                  lambda h: (h["name"] == "timestamp") & h["value"].rlike("^[0-9]+\\z")),

@@ -27,4 +27,5 @@ def floor_seconds(micros) -> Column:
 
 
 def micros_between(later, earlier) -> Column:
+    """Signed microseconds from ``earlier`` to ``later``."""
     return F.unix_micros(_col(later)) - F.unix_micros(_col(earlier))

@@ -96,6 +96,7 @@ def cell_totals(effective: DataFrame) -> DataFrame:
 
 
 def totals(deltas: DataFrame, as_of=None, since=None) -> DataFrame:
+    """Cell totals of landed delta rows under the replay rule."""
     return cell_totals(effective_deltas(deltas, as_of=as_of, since=since))
 
 
@@ -143,6 +144,7 @@ def row_maps(cell_totals_df: DataFrame, max_entries: int = MAX_MAP_ENTRIES) -> D
 
 
 def row_stats(cell_totals_df: DataFrame) -> DataFrame:
+    """Per counter row and family: cells, zero and negative totals, sum, max."""
     return (cell_totals_df.groupBy("table_name", "row_key", "family")
             .agg(F.count(F.lit(1)).alias("cells"),
                  F.count(F.when(F.col("total") == 0, 1)).alias("zero_cells"),

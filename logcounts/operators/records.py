@@ -218,6 +218,8 @@ def end_offsets(messages: DataFrame) -> DataFrame:
 
 
 def consumer_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
+    """Latest committed offset, partition end and their difference per group
+    and partition; the end is null when nothing landed there."""
     ends = end_offsets(messages)
     return (latest_commits(commits).join(ends, PARTITION_KEY, "left")
             .select("consumer_group", *PARTITION_KEY, "committed_offset", "end_offset",
@@ -240,6 +242,7 @@ def lateness_by_topic(records: DataFrame) -> DataFrame:
 
 
 def records_per_minute(records: DataFrame) -> DataFrame:
+    """Records per topic and UTC minute of producer time; no producer time, no row."""
     return (records.where(F.col("created_ts").isNotNull())
             .groupBy("topic", bucket_start("created_ts", 60).alias("minute_start"))
             .agg(F.count(F.lit(1)).alias("n")))
@@ -293,6 +296,7 @@ def next_positions(read: DataFrame, group: str) -> DataFrame:
 
 
 def commit_positions(commits: DataFrame, path: str) -> None:
+    """Append commit rows to the commit log at ``path``."""
     commits.write.mode("append").parquet(path)
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 
 def sketch_width(eps: float) -> int:
+    """Counters per row for an overcount of at most ``eps`` times all tokens."""
     return math.ceil(2 * math.e / eps)
 
 

@@ -18,6 +18,7 @@ from logcounts.sources.schemas import TOPIC_MESSAGES
 
 
 def write_table(df: DataFrame, path: str) -> None:
+    """Write a new table; fail if ``path`` is taken."""
     df.write.mode("error").parquet(path)
 
 
@@ -132,6 +133,7 @@ CONSUMER_LAG_SQL = (
 
 
 def partition_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, records, offsets, tombstones, bytes and arrival span per partition."""
     return rec.partition_stats(tables.topic_messages(spark, data_dir))
 
 
@@ -174,6 +176,7 @@ LATE_MESSAGE_REPORT_SQL = (
 
 
 def event_count_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records per topic per UTC minute of producer time."""
     records = rec.distinct_records(tables.topic_messages(spark, data_dir), ["created_ts"])
     return rec.records_per_minute(records)
 

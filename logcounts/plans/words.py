@@ -110,6 +110,7 @@ COUNTS_TO_INCREMENTS_SQL = (q.WITH_TOKENS + "SELECT 'Counter' AS row_key, 'c' AS
 
 
 def word_count_per_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of each word within each topic."""
     return w.count_words(record_words(spark, data_dir, keep=["topic"]), by=["topic"])
 
 
@@ -166,6 +167,7 @@ TOP_WORDS_SQL = (q.WITH_TOKENS + "SELECT * FROM (SELECT row_number() OVER (ORDER
 
 
 def top_words_per_topic(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent words of each topic."""
     return (w.top_k(word_count_per_topic(spark, data_dir), k, by=["topic"])
             .select("topic", "rank", "word", "n"))
 
@@ -211,6 +213,7 @@ NEW_WORDS_PER_HOUR_SQL = (
 
 
 def token_stats_per_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records, tokens, empty tokens and replaced values per topic."""
     records = rec.distinct_records(tables.topic_messages(spark, data_dir), ["msg_value"])
     return w.token_stats(records)
 

@@ -57,6 +57,9 @@ class CounterTableExists(Exception):
 
 
 class CounterTable:
+    """A counter table folder (see the module docstring), optionally on top of
+    read-only ``base`` history rows in the delta schema."""
+
     def __init__(self, spark: SparkSession, path: str, name: str,
                  base: DataFrame | None = None):
         self.spark = spark
@@ -82,6 +85,7 @@ class CounterTable:
         return cls(spark, path, name, base)
 
     def families(self) -> DataFrame:
+        """``(table_name, family)`` rows recorded at creation."""
         return self.spark.read.schema(_META).parquet(f"{self.path}/_meta").select("table_name", "family")
 
     # -- writing ----------------------------------------------------------
@@ -149,6 +153,7 @@ class CounterTable:
         return rows[0][0] if rows else None
 
     def effective(self, as_of=None) -> DataFrame:
+        """Delta rows that count now (or as of ``as_of``), after the last reset."""
         return counters.effective_deltas(self.deltas(), as_of=as_of, since=self.last_reset(),
                                          distinct=False)
 

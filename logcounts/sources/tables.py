@@ -9,6 +9,7 @@ from logcounts.sources.schemas import TABLES
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of landed table ``name`` under ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
