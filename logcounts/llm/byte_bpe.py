@@ -31,7 +31,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _SPACES_TOGETHER = re.compile(r"\s\s")
 
 # Entries kept per cache before the older half is forgotten.
-CACHE_ENTRIES = 200_000
+CACHE_ENTRIES = 100_000
 
 
 def read_ranks(raw: str) -> dict[bytes, int]:
