@@ -3,10 +3,12 @@
     spark-submit -m logcounts create-tables --settings jobs.parquet --root /shared/counters
     spark-submit -m logcounts run-jobs --settings jobs.parquet --landing /landing/topics \\
         --root /shared/counters [--drain]
+    spark-submit -m logcounts run-jobs --settings jobs.parquet --kafka broker:9092 --root /shared/counters
     spark-submit -m logcounts run --job word_count --data /landing --out /shared/out/word_count
 
 ``run-jobs`` starts one checkpointed stream per enabled job and, without
-``--drain``, keeps them running on their configured intervals.
+``--drain``, keeps them running on their configured intervals. Started again with
+the same ``--root`` it opens the tables it finds and reads on where it stopped.
 """
 
 from __future__ import annotations
@@ -15,12 +17,13 @@ import argparse
 
 from pyspark.sql import functions as F
 
+from logcounts.operators.records import subscribe
 from logcounts.plans import counters, records, sketches, streams, words
-from logcounts.session import build_session
+from logcounts.session import STREAMING_CONF, build_session
 from logcounts.sources import streams as src
 from logcounts.sources.counter_table import CounterTable
 from logcounts.sources.schemas import STREAM_JOBS
-from logcounts.streaming.runner import run_configured_jobs
+from logcounts.streaming.runner import counter_table_path, run_configured_jobs
 
 JOB_MODULES = [words, records, counters, sketches, streams]
 
@@ -43,8 +46,10 @@ def main(argv: list[str] | None = None) -> None:
     create.add_argument("--root", required=True)
     jobs = sub.add_parser("run-jobs", help="run every enabled configured counting job")
     jobs.add_argument("--settings", required=True)
-    jobs.add_argument("--landing", required=True,
-                      help="folder of landed topic record files named topic_messages*.parquet")
+    source = jobs.add_mutually_exclusive_group(required=True)
+    source.add_argument("--landing", help="folder with landed topic records in topic_messages*.parquet, "
+                                          "each a file or a folder of part files")
+    source.add_argument("--kafka", help="bootstrap servers to read the topics from")
     jobs.add_argument("--root", required=True)
     jobs.add_argument("--drain", action="store_true", help="process what has landed, then stop")
     run = sub.add_parser("run", help="run one named batch job and write its result")
@@ -53,18 +58,24 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--out", required=True)
     args = parser.parse_args(argv)
 
-    spark = build_session()
+    spark = build_session(conf=STREAMING_CONF if args.command == "run-jobs" else None)
     if args.command == "create-tables":
         settings = spark.read.schema(STREAM_JOBS).parquet(args.settings)
         # A handful of job definitions, read on the driver.
         for row in (settings.groupBy("table_name")
                     .agg(F.sort_array(F.collect_set("family")).alias("families")).collect()):
-            CounterTable.create(spark, f"{args.root}/{row.table_name}", row.table_name, list(row.families))
+            CounterTable.create(spark, counter_table_path(args.root, row.table_name), row.table_name,
+                                list(row.families))
     elif args.command == "run-jobs":
         settings = spark.read.schema(STREAM_JOBS).parquet(args.settings)
         trigger = {"availableNow": True} if args.drain else None
-        run_configured_jobs(spark, settings, lambda: src.topic_file_stream(spark, args.landing),
-                            args.root, trigger=trigger)
+        if args.kafka:
+            def stream(topics):
+                return src.kafka_topic_stream(spark, args.kafka, topics, starting_offsets="earliest")
+        else:
+            def stream(topics):
+                return subscribe(src.topic_file_stream(spark, args.landing), topics)
+        run_configured_jobs(spark, settings, stream, args.root, trigger=trigger, redelivered=not args.kafka)
         if not args.drain:
             spark.streams.awaitAnyTermination()
     else:

@@ -119,28 +119,16 @@ def row_entries(cell_totals_df: DataFrame, table_name: str, row_key: str, family
             .select("qualifier", "total"))
 
 
-# Largest map built for one counter row; wider rows are split into several
-# map records so that no task assembles an unbounded value.
-MAX_MAP_ENTRIES = 1_000_000
-
-
-def row_maps(cell_totals_df: DataFrame, max_entries: int = MAX_MAP_ENTRIES) -> DataFrame:
+def row_maps(cell_totals_df: DataFrame) -> DataFrame:
     """One wide record per (table, row key, family): ``counters`` maps every
     qualifier to its total and ``n_counters`` counts the entries.
 
-    A row with more than ``max_entries`` cells is spread over several records
-    with the same key, each holding a hash-chosen share of its qualifiers, so
-    exploding all maps still gives back exactly the cell totals.
+    The whole row becomes one value, so a row too wide for a task's memory
+    fails; its cells are better read from the totals themselves.
     """
-    row = ["table_name", "row_key", "family"]
-    sizes = cell_totals_df.groupBy(*row).agg(F.count(F.lit(1)).alias("cells"))
-    parts = broadcast_if_small(
-        sizes.select(*row, F.ceil(F.col("cells") / F.lit(max_entries)).alias("parts")))
-    chunked = (cell_totals_df.join(parts, row)
-               .withColumn("part", F.pmod(F.xxhash64("qualifier"), F.col("parts"))))
-    return (chunked.groupBy(*row, "part")
+    return (cell_totals_df.groupBy("table_name", "row_key", "family")
             .agg(F.map_from_entries(F.collect_list(F.struct("qualifier", "total"))).alias("counters"))
-            .select(*row, "counters", F.size("counters").cast("bigint").alias("n_counters")))
+            .withColumn("n_counters", F.size("counters").cast("bigint")))
 
 
 def row_stats(cell_totals_df: DataFrame) -> DataFrame:
@@ -239,21 +227,23 @@ def compact(effective: DataFrame, compacted_at) -> DataFrame:
 
     Each writer's newest batch is kept as written, because a restarted stream
     may still write that batch again; its later write must replace it under the
-    usual rule. Everything older is summed into rows of writer ``compacted``,
-    batch 0, stamped ``compacted_at``. Totals over the result equal totals over
-    the input, and stay equal after any later writes.
+    usual rule. Everything older, earlier compactions included, is summed into
+    rows of writer ``compacted``, batch 0, stamped ``compacted_at``. Totals over
+    the result equal totals over the input, and stay equal after later writes,
+    as long as no folded batch is written again.
     """
     newest = broadcast_if_small(
-        effective.groupBy("table_name", "writer_id").agg(F.max("batch_id").alias("newest")))
-    marked = effective.join(newest, ["table_name", "writer_id"])
-    kept = marked.where(F.col("batch_id") == F.col("newest")).select(*DELTA_COLUMNS)
-    folded = (marked.where(F.col("batch_id") != F.col("newest"))
+        effective.where(F.col("writer_id") != COMPACTED_WRITER)
+        .groupBy("table_name", "writer_id").agg(F.max("batch_id").alias("newest")))
+    marked = effective.join(newest, ["table_name", "writer_id"], "left")
+    replaceable = F.coalesce(F.col("batch_id") == F.col("newest"), F.lit(False))
+    folded = (marked.where(~replaceable)
               .groupBy(*CELL).agg(checked_sum("delta").alias("delta"))
               .select("table_name", F.lit(COMPACTED_WRITER).alias("writer_id"),
                       F.lit(0).cast("bigint").alias("batch_id"),
                       _ts(compacted_at).alias("written_at"),
                       "row_key", "family", "qualifier", "delta"))
-    return folded.unionByName(kept)
+    return folded.unionByName(marked.where(replaceable).select(*DELTA_COLUMNS))
 
 
 def lookup_outcomes(requests: DataFrame, deltas: DataFrame) -> DataFrame:
@@ -299,3 +289,14 @@ def write_volume(deltas: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("writes"), F.sum("rows").alias("rows"))
             .join(cells, ["table_name", "day"])
             .select("table_name", "day", "writes", "rows", "cells"))
+
+
+def stored_files(listing: DataFrame) -> DataFrame:
+    """Per table and folder of a storage listing: data files, their bytes and the
+    latest change. Paths with a part that starts with ``_`` or ``.`` hold markers,
+    checksums and leftovers of failed tasks and are left out."""
+    data = listing.where(F.col("file_path").contains("/") & ~F.col("file_path").rlike("(^|/)[_.]"))
+    return (data.groupBy(F.substring_index("file_path", "/", 1).alias("table_name"),
+                         F.regexp_replace("file_path", r"/[^/]*\z", "").alias("folder"))
+            .agg(F.count(F.lit(1)).alias("files"), F.sum("file_bytes").alias("bytes"),
+                 F.max("modified_at").alias("last_modified")))

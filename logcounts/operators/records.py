@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logcounts.functions.text import (
-    decode_utf8, has_epoch_header, has_host_header, is_valid_utf8)
+    decode_utf8, has_epoch_header, has_host_header, header_host, is_valid_utf8)
 from logcounts.functions.time import bucket_start, floor_seconds, micros_between
 from logcounts.operators.joins import broadcast_if_small, small_enough
 
@@ -319,3 +319,23 @@ def arrivals_per_minute(messages: DataFrame) -> DataFrame:
         F.coalesce(F.octet_length("msg_value"), F.lit(0)).cast("bigint").alias("nbytes")).distinct()
     return (per_record.groupBy("topic", "minute_start")
             .agg(F.count(F.lit(1)).alias("records"), F.sum("nbytes").alias("value_bytes")))
+
+
+def silences(events: DataFrame, hours: int = 6) -> DataFrame:
+    """Times in which a host sent no log event for more than ``hours``:
+    ``(host, silent_from, silent_until)``, the latter null while it lasts.
+
+    Two events less than ``hours`` apart are no silence, so each host is reduced to
+    the first and last event of every stretch of that length before its events are
+    put in order; a busy host costs a task no more than a quiet one.
+    """
+    limit = F.expr(f"INTERVAL {int(hours)} HOURS")
+    stretch = F.floor(F.unix_seconds("received_at") / (hours * 3600))
+    newest = events.agg(F.max("received_at").alias("newest"))
+    hosts = (events.select(header_host("headers").alias("host"), "received_at").where("host <> ''")
+             .groupBy("host", stretch.alias("stretch"))
+             .agg(F.min("received_at").alias("first"), F.max("received_at").alias("silent_from")))
+    following = F.lead("first").over(Window.partitionBy("host").orderBy("stretch"))
+    return (hosts.withColumn("silent_until", following).join(F.broadcast(newest))
+            .where(F.coalesce("silent_until", "newest") > F.col("silent_from") + limit)
+            .select("host", "silent_from", "silent_until"))

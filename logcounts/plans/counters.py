@@ -256,8 +256,8 @@ def counter_table_increment(spark: SparkSession, data_dir: str, root: str | None
     """Add one day's word counts of a topic as a new batch of a stored counter
     table and return every cell of the table afterwards.
 
-    The batch is written twice to show that a repeated write replaces the
-    first instead of adding to it.
+    The batch has a writer and number of its own, so running the job again on the
+    same table replaces it.
     """
     table = open_with_history(spark, data_dir, INCREMENT_TABLE, root)
     lo, hi = INCREMENT_DAY
@@ -266,8 +266,7 @@ def counter_table_increment(spark: SparkSession, data_dir: str, root: str | None
     words = w.tokens(rec.distinct_records(messages, ["msg_value"]), "msg_value")
     batch = word_increments(w.count_words(words))
     writer = f"increment-{INCREMENT_TOPIC}-{lo:%Y%m%d}"
-    for _ in range(2):
-        table.write_batch(batch, writer, 0, one_row_per_cell=True)
+    table.write_batch(batch, writer, 0, one_row_per_cell=True)
     return table.totals()
 
 
@@ -321,11 +320,22 @@ def batch_word_counters_backfill(spark: SparkSession, data_dir: str,
     root = root or fresh_dir(spark, "counter_tables")
     table = CounterTable(spark, f"{root}/{BACKFILL_TABLE}", BACKFILL_TABLE)
     counts = w.count_words(record_words(spark, data_dir))
-    for _ in range(2):
-        table.write_batch(word_increments(counts), BACKFILL_WRITER, 0, one_row_per_cell=True)
+    table.write_batch(word_increments(counts), BACKFILL_WRITER, 0, one_row_per_cell=True)
     return table.totals().select("row_key", "family", "qualifier", "total")
 
 
 BATCH_WORD_COUNTERS_BACKFILL_SQL = (
     q.WITH_TOKENS + "SELECT 'Counter' AS row_key, 'c' AS family, word AS qualifier, count(*) AS total "
     "FROM tokens GROUP BY word")
+
+
+def counter_table_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data files and bytes that each batch write left in a counter table's storage."""
+    return ctr.stored_files(tables.counter_files(spark, data_dir))
+
+
+COUNTER_TABLE_FILES_SQL = (
+    "SELECT split_part(file_path, '/', 1) AS table_name, regexp_replace(file_path, '/[^/]*$', '') AS folder, "
+    "count(*) AS files, sum(file_bytes)::BIGINT AS bytes, max(last_modified) AS last_modified FROM "
+    "(SELECT *, modified_at AS last_modified FROM counter_files) WHERE contains(file_path, '/') AND "
+    "len(list_filter(string_split(file_path, '/'), lambda p: starts_with(p, '_') OR starts_with(p, '.'))) = 0 GROUP BY ALL")

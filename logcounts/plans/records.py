@@ -196,3 +196,16 @@ ARRIVAL_RATE_PER_MINUTE_SQL = (
     f"WITH {q.RECORDS} SELECT topic, date_trunc('minute', appended_ts) AS minute_start, "
     "count(*) AS records, sum(coalesce(octet_length(msg_value), 0))::BIGINT AS value_bytes "
     "FROM records GROUP BY ALL")
+
+
+def silent_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hosts that sent no log events for more than six hours, and those still silent."""
+    return rec.silences(tables.log_events(spark, data_dir))
+
+
+SILENT_HOSTS_SQL = (
+    "WITH e AS (SELECT lower(regexp_replace(list_filter(headers, lambda h: lower(h.name) = 'host')[1].value, "
+    "'^[ \\t\\n\\x0B\\f\\r]+|[ \\t\\n\\x0B\\f\\r]+$', '', 'g')) AS host, received_at FROM log_events), "
+    "g AS (SELECT host, received_at AS silent_from, lead(received_at) OVER (PARTITION BY host ORDER BY received_at) "
+    "AS silent_until FROM e WHERE host <> '') SELECT * FROM g WHERE coalesce(silent_until, "
+    "(SELECT max(received_at) FROM log_events)) > silent_from + INTERVAL 6 HOUR")

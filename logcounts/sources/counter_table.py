@@ -5,9 +5,11 @@ Layout under the table folder::
     writer_id=<w>/batch_id=<b>/part-*.parquet   one folder per batch write
     _meta/                                       name, families, storage options
     _resets/                                     reset moments
+    _compactions/<n>/                            the same batch folders after compaction n
+    _generations/, _folded/<n>/                  which of them is current, and what it folded
 
-Each batch write replaces its own ``(writer_id, batch_id)`` folder (dynamic
-partition overwrite), so writing a batch again after a crash changes nothing.
+Each batch write replaces its own ``(writer_id, batch_id)`` folder, even with no
+rows, so writing a batch again after a crash changes nothing.
 Readers apply the replay rule of ``logcounts.operators.counters`` (latest write
 per batch) and ignore writes made before the last reset. Folders starting with
 ``_`` are invisible to Parquet partition discovery.
@@ -19,6 +21,7 @@ earlier delta rows (for example a landed copy of the table) that reads include.
 from __future__ import annotations
 
 import datetime as dt
+from urllib.parse import quote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -56,6 +59,14 @@ class CounterTableExists(Exception):
     """Raised when creating a counter table whose folder is already in use."""
 
 
+class BatchFolded(Exception):
+    """Raised when writing a batch again that a compaction has already folded."""
+
+
+def missing_path(error: AnalysisException) -> bool:
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 class CounterTable:
     """A counter table folder (see the module docstring), optionally on top of
     read-only ``base`` history rows in the delta schema."""
@@ -66,6 +77,8 @@ class CounterTable:
         self.path = path.rstrip("/")
         self.name = name
         self.base = base
+        self._data: str | None = None
+        self._folded: dict[str, int] = {}
 
     # -- creation ---------------------------------------------------------
     @classmethod
@@ -81,9 +94,19 @@ class CounterTable:
         try:
             meta.coalesce(1).write.mode("error").parquet(f"{path.rstrip('/')}/_meta")
         except AnalysisException as exc:
+            if exc.getCondition() != "PATH_ALREADY_EXISTS":
+                raise
             raise CounterTableExists(f"counter table {name!r} already exists at {path}") from exc
         return cls(spark, path, name, base)
 
+    @classmethod
+    def open_or_create(cls, spark: SparkSession, path: str, name: str, families: list[str]) -> "CounterTable":
+        """The table at ``path``, created with ``families`` if there is none yet."""
+        try:
+            return cls.create(spark, path, name, families)
+        except CounterTableExists:
+            return cls(spark, path, name)
+
     def families(self) -> DataFrame:
         """``(table_name, family)`` rows recorded at creation."""
         return self.spark.read.schema(_META).parquet(f"{self.path}/_meta").select("table_name", "family")
@@ -99,6 +122,9 @@ class CounterTable:
         earlier write of the same ``(writer_id, batch_id)``; other batches are
         untouched.
         """
+        folder = self.data_path()
+        if batch_id <= self._folded.get(writer_id, -1):
+            raise BatchFolded(f"batch {batch_id} of writer {writer_id!r} is part of a compaction of {self.name!r}")
         stamp = (F.timestamp_micros(F.lit(int(written_at.timestamp() * 1_000_000)))
                  if written_at else F.current_timestamp())
         summed = cells.select(F.col("row_key").cast("string"), F.col("family").cast("string"),
@@ -107,13 +133,9 @@ class CounterTable:
             summed = (summed.groupBy("row_key", "family", "qualifier")
                       .agg(counters.checked_sum("delta").alias("delta")))
         rows = summed.select(
-            stamp.alias("written_at"), "row_key", "family", "qualifier", "delta",
-            F.lit(writer_id).alias("writer_id"), F.lit(batch_id).cast("bigint").alias("batch_id"))
-        (rows.write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .options(**STORAGE_OPTIONS)
-         .partitionBy("writer_id", "batch_id")
-         .parquet(self.path))
+            stamp.alias("written_at"), "row_key", "family", "qualifier", "delta")
+        (rows.write.mode("overwrite").options(**STORAGE_OPTIONS)
+         .parquet(f"{folder}/writer_id={quote(writer_id, safe='')}/batch_id={batch_id}"))
 
     def reset(self, at: dt.datetime | None = None) -> None:
         """Empty the table: writes made before ``at`` (default now) stop counting.
@@ -125,12 +147,60 @@ class CounterTable:
         (self.spark.range(1).select(stamp.alias("reset_at"))
          .write.mode("append").parquet(f"{self.path}/_resets"))
 
+    # -- compaction -------------------------------------------------------
+    def data_path(self) -> str:
+        """The folder of the current batch writes, looked up when first needed."""
+        if self._data is None:
+            self._data = self.path
+            number = self._generation()
+            if number:
+                self._data = f"{self.path}/_compactions/{number}"
+                folded = self.spark.read.parquet(f"{self.path}/_folded/{number}")
+                self._folded = {r.writer_id: r.batch_id for r in folded.collect()}  # one row per writer
+        return self._data
+
+    def _generation(self) -> int:
+        try:
+            log = self.spark.read.schema("number bigint").parquet(f"{self.path}/_generations")
+        except AnalysisException as exc:
+            if missing_path(exc):
+                return 0
+            raise
+        return log.agg(F.max("number")).first()[0] or 0
+
+    def compact(self) -> None:
+        """Rewrite the table with one row per cell and each writer's newest batch.
+
+        Stop the table's writers first, and open the table anew in other
+        processes afterwards; a restarted stream goes on where it stopped. Readers
+        switch once the new files are complete. Earlier files are kept for
+        readers still at work; nothing reads them later. A batch that was folded
+        can't be written again (:class:`BatchFolded`).
+        """
+        number = self._generation() + 1
+        folder = f"{self.path}/_compactions/{number}"
+        own = CounterTable(self.spark, self.path, self.name)
+        rows = counters.compact(own.effective(), dt.datetime.now(dt.timezone.utc))
+        (rows.drop("table_name").repartition("writer_id", "batch_id", F.pmod(F.xxhash64("row_key", "qualifier"), F.lit(8)))
+         .write.options(**STORAGE_OPTIONS).partitionBy("writer_id", "batch_id").parquet(folder))
+        written = own.stored_deltas().where(F.col("writer_id") != counters.COMPACTED_WRITER)
+        before = self.spark.createDataFrame(list(own._folded.items()), "writer_id string, batch_id bigint")
+        folded = (written.groupBy("writer_id").agg((F.max("batch_id") - 1).alias("batch_id")).unionByName(before)
+                  .groupBy("writer_id").agg(F.max("batch_id").alias("batch_id")))
+        folded.coalesce(1).write.parquet(f"{self.path}/_folded/{number}")
+        self.spark.range(1).select(F.lit(number).cast("bigint").alias("number")).write.mode("append").parquet(
+            f"{self.path}/_generations")
+        self._data, self._folded = None, {}
+
     # -- reading ----------------------------------------------------------
     def stored_deltas(self) -> DataFrame:
-        """Delta rows written into this table's folder."""
+        """Delta rows written into this table's folder. A table that was neither
+        created nor written is an error, unless it stands on history."""
         try:
-            stored = self.spark.read.schema(COUNTER_FILE).parquet(self.path)
-        except AnalysisException:
+            stored = self.spark.read.schema(COUNTER_FILE).parquet(self.data_path())
+        except AnalysisException as exc:
+            if self.base is None or not missing_path(exc):
+                raise
             stored = self.spark.createDataFrame([], COUNTER_FILE)
         return stored.select(F.lit(self.name).alias("table_name"), "writer_id", "batch_id",
                              "written_at", "row_key", "family", "qualifier", "delta")
@@ -148,8 +218,10 @@ class CounterTable:
         try:
             rows = (self.spark.read.schema(_RESETS).parquet(f"{self.path}/_resets")
                     .agg(F.max("reset_at")).collect())
-        except AnalysisException:
-            return None
+        except AnalysisException as exc:
+            if missing_path(exc):
+                return None
+            raise
         return rows[0][0] if rows else None
 
     def effective(self, as_of=None) -> DataFrame:

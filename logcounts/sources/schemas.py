@@ -53,6 +53,12 @@ COUNTER_LOOKUPS = T.StructType([
     T.StructField("requested_at", T.TimestampType()),
 ])
 
+COUNTER_FILES = T.StructType([
+    T.StructField("file_path", T.StringType()),
+    T.StructField("file_bytes", T.LongType()),
+    T.StructField("modified_at", T.TimestampType()),
+])
+
 STREAM_JOBS = T.StructType([
     T.StructField("job_id", T.LongType()),
     T.StructField("job_name", T.StringType()),
@@ -84,5 +90,6 @@ TABLES = {
     "counter_deltas": COUNTER_DELTAS,
     "consumer_commits": CONSUMER_COMMITS,
     "counter_lookups": COUNTER_LOOKUPS,
+    "counter_files": COUNTER_FILES,
     "stream_jobs": STREAM_JOBS,
 }

@@ -62,3 +62,7 @@ def counter_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "stream_jobs")
+
+
+def counter_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "counter_files")

@@ -9,7 +9,7 @@ import os
 import duckdb
 
 PROJECT_TABLES = ["topic_messages", "log_events", "counter_deltas", "consumer_commits",
-                  "counter_lookups", "stream_jobs"]
+                  "counter_lookups", "counter_files", "stream_jobs"]
 
 
 def duck(data_dir: str, sql: str) -> list[tuple]:

@@ -3,7 +3,13 @@
 import os
 
 from logcounts.__main__ import main
+from logcounts.operators.records import distinct_records, subscribe
+from logcounts.operators.words import count_words, tokens
 from logcounts.session import fresh_dir
+from logcounts.sources import tables
+from logcounts.sources.counter_table import CounterTable
+from logcounts.sources.schemas import STREAM_JOBS
+from logcounts.streaming.runner import counter_table_path
 
 
 def test_run_named_job_writes_its_result(spark, sf0001):
@@ -21,3 +27,23 @@ def test_run_jobs_drains_every_enabled_job(spark, sf0001):
     local = root.removeprefix("file:")
     created = [d for d in os.listdir(os.path.join(local, "tables")) if not d.startswith(".")]
     assert len(created) == enabled
+
+
+def test_run_jobs_goes_on_where_it_stopped(spark, sf0001):
+    root = fresh_dir(spark, "cli-restart")
+    settings = spark.createDataFrame(
+        [(1, "job", "app-logs,edge-access", "g", 1, "word_totals", "c", None, None, True)], STREAM_JOBS)
+    settings.write.parquet(f"{root}/jobs.parquet")
+    messages = tables.topic_messages(spark, sf0001)
+    command = ["run-jobs", "--settings", f"{root}/jobs.parquet", "--landing", f"{root}/landed", "--root", root, "--drain"]
+    main(["create-tables", "--settings", f"{root}/jobs.parquet", "--root", root])
+    seen = []
+    for part in ("msg_offset % 2 = 0", "msg_offset % 2 = 1"):
+        messages.where(part).write.mode("append").parquet(f"{root}/landed/topic_messages.parquet")
+        main(command)
+        table = CounterTable(spark, counter_table_path(root, "word_totals"), "word_totals")
+        seen.append({r.qualifier: r.total for r in table.totals().collect()})
+    assert "RocksDB" in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    records = distinct_records(subscribe(messages, ["app-logs", "edge-access"]), ["msg_value"])
+    exact = {r.word: r.n for r in count_words(tokens(records, "msg_value")).collect()}
+    assert seen[1] == exact and sum(seen[0].values()) < sum(exact.values())

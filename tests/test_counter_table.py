@@ -4,11 +4,12 @@ import datetime as dt
 
 import pytest
 from hypothesis import given, settings, strategies as st
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from logcounts.operators import counters as ctr
 from logcounts.session import fresh_dir
-from logcounts.sources.counter_table import CounterTable, CounterTableExists
+from logcounts.sources.counter_table import BatchFolded, CounterTable, CounterTableExists
 
 CELLS = "row_key string, family string, qualifier string, delta bigint"
 
@@ -120,11 +121,12 @@ def test_map_round_trip(spark, entries):
     for row, q, v in entries:
         summed[(row, q)] = summed.get((row, q), 0) + v
     df = spark.createDataFrame([("t", r, "c", q, v) for (r, q), v in summed.items()], schema)
-    maps = ctr.row_maps(df, max_entries=2)
+    maps = ctr.row_maps(df)
     back = maps.select("row_key", F.explode("counters").alias("qualifier", "total"))
     assert sorted((r.row_key, r.qualifier, r.total) for r in back.collect()) == sorted(
         (r, q, v) for (r, q), v in summed.items())
-    sizes = {r.row_key: r.n for r in maps.groupBy("row_key").agg(F.sum("n_counters").alias("n")).collect()}
+    sizes = {r.row_key: r.n_counters for r in maps.collect()}
+    assert maps.count() == len(sizes)
     assert sizes == {r: sum(1 for (rr, _) in summed if rr == r) for r in {k[0] for k in summed}}
 
 
@@ -179,3 +181,61 @@ def test_replay_rule_matches_brute_force(spark, rows, cutoff_hours):
     got_then = {(r.table_name, r.row_key, r.family, r.qualifier): r.total
                 for r in ctr.totals(df, as_of=as_of).collect()}
     assert got_then == brute_force_totals(rows, as_of)
+
+
+def test_an_empty_rewrite_clears_the_batch(spark, table):
+    table.write_batch(cells(spark, [("Counter", "c", "x", 5)]), "w:1/a", 0)
+    table.write_batch(cells(spark, [("Counter", "c", "y", 1)]), "w:1/a", 1)
+    table.write_batch(cells(spark, []), "w:1/a", 0)
+    assert totals(table) == {("Counter", "y"): 1}
+    assert {r.writer_id for r in table.stored_deltas().collect()} == {"w:1/a"}
+
+
+def test_compaction_of_a_table_in_use(spark, table):
+    for b in range(3):
+        table.write_batch(cells(spark, [("Counter", "c", "x", b + 1)]), "w", b)
+    table.compact()
+    assert totals(table) == {("Counter", "x"): 6}
+    again = CounterTable(spark, table.path, "t")
+    again.write_batch(cells(spark, [("Counter", "c", "x", 30)]), "w", 2)  # the last batch, replayed
+    again.write_batch(cells(spark, [("Counter", "c", "x", 100)]), "w", 3)
+    assert totals(again) == {("Counter", "x"): 133}
+    again.compact()
+    again.compact()
+    assert totals(CounterTable(spark, table.path, "t")) == {("Counter", "x"): 133}
+    with pytest.raises(BatchFolded):
+        again.write_batch(cells(spark, [("Counter", "c", "x", 1)]), "w", 1)
+    assert [r.n_rows for r in again.cell_count().collect()] == [1]
+
+
+def test_a_mistyped_path_is_an_error(spark, table):
+    with pytest.raises(AnalysisException):
+        CounterTable(spark, table.path + "-typo", "t").totals().collect()
+
+
+def test_storage_options_reach_the_files(spark, table):
+    import glob
+    import pyarrow.parquet as pq
+    table.write_batch(cells(spark, [("Counter", "c", "x", 5)]), "w", 0)
+    files = glob.glob(table.path.removeprefix("file:") + "/writer_id=w/batch_id=0/*.parquet")
+    column = pq.ParquetFile(files[0]).metadata.row_group(0).column(0)
+    assert column.compression == "SNAPPY"
+
+
+def test_compacting_landed_history_twice(spark):
+    rows = [("t", "w", b, T0 + dt.timedelta(minutes=b), "Counter", "c", "a", 2) for b in range(3)]
+    once = ctr.compact(spark.createDataFrame(rows, DELTA_SCHEMA), T0 + dt.timedelta(days=1))
+    later = spark.createDataFrame([("t", "w", 3, T0 + dt.timedelta(days=2), "Counter", "c", "a", 5)], DELTA_SCHEMA)
+    twice = ctr.compact(ctr.effective_deltas(once.unionByName(later)), T0 + dt.timedelta(days=3))
+    assert [r.total for r in ctr.totals(twice).collect()] == [11]
+
+
+def test_stored_files_leaves_out_markers_and_leftovers(spark):
+    at = dt.datetime(2026, 3, 2)
+    listing = spark.createDataFrame(
+        [("t/writer_id=w/batch_id=0/part-0.parquet", 10, at), ("t/writer_id=w/batch_id=0/part-1.parquet", 5, at),
+         ("t/writer_id=w/batch_id=0/_SUCCESS", 0, at), ("t/writer_id=w/batch_id=0/.part-0.parquet.crc", 1, at),
+         ("t/_temporary/0/part-0.parquet", 7, at), ("stray", 3, at)],
+        "file_path string, file_bytes bigint, modified_at timestamp")
+    got = [(r.table_name, r.folder, r.files, r.bytes) for r in ctr.stored_files(listing).collect()]
+    assert got == [("t", "t/writer_id=w/batch_id=0", 2, 15)]
