@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from logcounts.functions.text import (
     decode_utf8, has_epoch_header, has_host_header, header_host, is_valid_utf8)
 from logcounts.functions.time import bucket_start, floor_seconds, micros_between
-from logcounts.operators.joins import broadcast_if_small, small_enough
+from logcounts.operators.joins import broadcast_if_small
 
 RECORD_KEY = ["topic", "part_no", "msg_offset"]
 PARTITION_KEY = ["topic", "part_no"]
@@ -69,14 +69,21 @@ def sorted_reasons(*checks: tuple[str, object]) -> F.Column:
     return F.array_sort(F.array_distinct(F.array_compact(flagged)))
 
 
-def message_reasons(records_with_copies: DataFrame) -> DataFrame:
-    """Add ``reasons`` for each record: tombstone, bad_utf8, no_created_ts, duplicate."""
-    return records_with_copies.withColumn("reasons", sorted_reasons(
+def message_problems() -> F.Column:
+    """What is wrong with a landed record by itself: tombstone, bad_utf8, no_created_ts."""
+    return sorted_reasons(
         ("tombstone", F.col("msg_value").isNull()),
         ("bad_utf8", F.coalesce(~is_valid_utf8("msg_value"), F.lit(False))),
         ("no_created_ts", F.col("created_ts").isNull()),
-        ("duplicate", F.col("copies") > 1),
-    ))
+    )
+
+
+def message_reasons(messages: DataFrame) -> DataFrame:
+    """Each record with its number of landed ``copies`` and the ``reasons`` against
+    it: its problems, and duplicate. Only keys and problems are shuffled, no text."""
+    copies = record_copies(messages.withColumn("problems", message_problems()), ["problems"])
+    duplicate = F.when(F.col("copies") > 1, F.array(F.lit("duplicate"))).otherwise(F.array().cast("array<string>"))
+    return copies.select(*RECORD_KEY, "copies", F.array_sort(F.concat("problems", duplicate)).alias("reasons"))
 
 
 def redelivered_events(events: DataFrame) -> DataFrame:
@@ -85,17 +92,14 @@ def redelivered_events(events: DataFrame) -> DataFrame:
 
     A first aggregation shuffles only a 64-bit fingerprint of the content with
     the smallest id and a count; content is compared exactly only for events
-    whose fingerprint repeats (a broadcast semi-join when those are few, else
-    all events). Repeated content, however common, is pre-aggregated within
+    whose fingerprint repeats (a semi-join, broadcast when those are few). Repeated content, however common, is pre-aggregated within
     each task before any shuffle.
     """
     hashed = events.select("event_id", "body", "headers",
                            F.xxhash64("body", "headers").alias("fp"))
     repeated = (hashed.groupBy("fp").agg(F.count(F.lit(1)).alias("n"))
                 .where(F.col("n") > 1).select("fp"))
-    suspects = hashed
-    if small_enough(repeated):
-        suspects = hashed.join(F.broadcast(repeated), "fp", "left_semi")
+    suspects = hashed.join(broadcast_if_small(repeated), "fp", "left_semi")
     content = ["fp", "body", "headers"]
     first_ids = suspects.groupBy(*content).agg(F.min("event_id").alias("first_id"))
     cond = [suspects["fp"] == first_ids["fp"], suspects["body"] == first_ids["body"],
@@ -181,8 +185,8 @@ def retry_duplicates(messages: DataFrame) -> DataFrame:
     Content is compared byte for byte. A first pass shuffles only a 64-bit
     fingerprint of key and value with the partition, producer time and
     offset, and finds the groups that hold two different offsets; only
-    their records (a broadcast semi-join, when the groups are few) go through
-    the exact comparison. Otherwise every record is compared directly.
+    their records (a semi-join, broadcast when the groups are few) go through
+    the exact comparison.
     Copies of one record share its offset, so they never match each other.
     """
     exact = PARTITION_KEY + ["msg_key", "msg_value", "created_ts"]
@@ -193,8 +197,7 @@ def retry_duplicates(messages: DataFrame) -> DataFrame:
     groups = (hashed.select(*coarse, "msg_offset").groupBy(*coarse)
               .agg(F.min("msg_offset").alias("lo"), F.max("msg_offset").alias("hi"))
               .where(F.col("lo") < F.col("hi")).select(*coarse))
-    if small_enough(groups):
-        candidates = hashed.join(F.broadcast(groups), coarse, "left_semi").drop("fp")
+    candidates = hashed.join(broadcast_if_small(groups), coarse, "left_semi").drop("fp")
     first = Window.partitionBy(*exact)
     return (candidates
             .select(*exact, "msg_offset", F.min("msg_offset").over(first).alias("original_offset"))

@@ -6,11 +6,11 @@ checkpoint folder (``spark.checkpoint.dir``) and return the written table.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logcounts.operators import records as rec
+from logcounts.operators.joins import broadcast_if_small
 from logcounts.plans import duck_sql as q
 from logcounts.session import fresh_dir
 from logcounts.sources import tables
@@ -45,15 +45,9 @@ def message_quarantine(spark: SparkSession, data_dir: str, out: str | None = Non
     """
     out = out or fresh_dir(spark, "message_quarantine")
     messages = tables.topic_messages(spark, data_dir, validate=True)
-    checked = rec.message_reasons(rec.record_copies(messages, TOPIC_MESSAGES.fieldNames()))
-    checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        passing = F.size(F.array_remove("reasons", "duplicate")) == 0
-        write_table(checked.where(passing).select(*TOPIC_MESSAGES.fieldNames()), f"{out}/clean")
-        write_table(checked.where(F.size("reasons") > 0)
-                    .select(*rec.RECORD_KEY, "copies", "reasons"), f"{out}/quarantine")
-    finally:
-        checked.unpersist()
+    passing = messages.where(F.size(rec.message_problems()) == 0)
+    write_table(passing.select(*TOPIC_MESSAGES.fieldNames()).distinct(), f"{out}/clean")
+    write_table(rec.message_reasons(messages).where(F.size("reasons") > 0), f"{out}/quarantine")
     return spark.read.parquet(f"{out}/quarantine")
 
 
@@ -71,14 +65,12 @@ def log_event_quarantine(spark: SparkSession, data_dir: str, out: str | None = N
     rest with their reasons to ``<out>/quarantine``; return the quarantine."""
     out = out or fresh_dir(spark, "log_event_quarantine")
     events = tables.log_events(spark, data_dir, validate=True)
-    checked = rec.event_reasons(events).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_table(checked.where(F.size("reasons") == 0).drop("reasons"), f"{out}/clean")
-        write_table(checked.where(F.size("reasons") > 0).select("event_id", "reasons"),
-                    f"{out}/quarantine")
-    finally:
-        checked.unpersist()
-    return spark.read.parquet(f"{out}/quarantine")
+    write_table(rec.event_reasons(events).where(F.size("reasons") > 0).select("event_id", "reasons"),
+                f"{out}/quarantine")
+    quarantine = spark.read.parquet(f"{out}/quarantine")
+    held_back = broadcast_if_small(quarantine.select("event_id"))
+    write_table(events.join(held_back, "event_id", "left_anti").select(events.columns), f"{out}/clean")
+    return quarantine
 
 
 LOG_EVENT_QUARANTINE_SQL = (

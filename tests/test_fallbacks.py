@@ -27,18 +27,18 @@ def test_offset_gaps_across_small_blocks_match_brute_force(spark, sf001):
         assert rows(rec.offset_gaps(messages, block=block)) == sorted(expected), block
 
 
-def test_retry_duplicates_without_the_fingerprint_filter(spark, sf001, monkeypatch):
+def test_retry_duplicates_with_a_shuffled_fingerprint_filter(spark, sf001, monkeypatch):
     messages = tables.topic_messages(spark, sf001)
     filtered = rows(rec.retry_duplicates(messages))
-    monkeypatch.setattr(rec, "small_enough", lambda df, max_rows=0: False)
+    monkeypatch.setattr(rec, "broadcast_if_small", lambda df: df)
     assert rows(rec.retry_duplicates(messages)) == filtered
     assert filtered
 
 
-def test_redelivered_events_without_the_fingerprint_filter(spark, sf001, monkeypatch):
+def test_redelivered_events_with_a_shuffled_fingerprint_filter(spark, sf001, monkeypatch):
     events = tables.log_events(spark, sf001)
     filtered = rows(rec.redelivered_events(events))
-    monkeypatch.setattr(rec, "small_enough", lambda df, max_rows=0: False)
+    monkeypatch.setattr(rec, "broadcast_if_small", lambda df: df)
     assert rows(rec.redelivered_events(events)) == filtered
     assert filtered
 
