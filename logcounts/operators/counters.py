@@ -219,6 +219,28 @@ def reconcile(stored: DataFrame, recounted: DataFrame) -> DataFrame:
             .withColumn("diff", F.col("stored") - F.col("recounted")))
 
 
+COUNTER_ROW = ["table_name", "row_key", "family"]
+
+
+def corrections(stored: DataFrame, topic_counts: DataFrame, settings: DataFrame) -> DataFrame:
+    """What must be added to each cell so that it equals a recount of its topics.
+
+    ``topic_counts`` has ``topic``, ``word`` and ``n``. Only counter rows that an
+    enabled job in ``settings`` feeds are compared; jobs that share a cell add up.
+    """
+    jobs = broadcast_if_small(settings.where("enabled").select(
+        "table_name", F.coalesce("row_key", F.lit("Counter")).alias("row_key"), "family",
+        F.explode(F.array_distinct(F.split("topics", ",", -1))).alias("topic")))
+    cell = [*COUNTER_ROW, "qualifier"]
+    wanted = (topic_counts.join(jobs, "topic").withColumnRenamed("word", "qualifier")
+              .groupBy(*cell).agg(checked_sum("n").alias("wanted")))
+    held = stored.join(jobs, COUNTER_ROW, "left_semi").select(*cell, F.col("total").alias("stored"))
+    zero = F.lit(0).cast("bigint")
+    return (held.join(wanted, cell, "full")
+            .select(*cell, F.coalesce("stored", zero).alias("stored"), F.coalesce("wanted", zero).alias("wanted"))
+            .withColumn("correction", F.col("wanted") - F.col("stored")).where("correction <> 0"))
+
+
 COMPACTED_WRITER = "compacted"
 
 

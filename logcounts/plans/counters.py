@@ -10,6 +10,8 @@ read-only history.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -329,6 +331,44 @@ BATCH_WORD_COUNTERS_BACKFILL_SQL = (
     "FROM tokens GROUP BY word")
 
 
+def counter_tables_repair(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Recount every configured counter row and write what corrects it, one batch
+    per table; return the corrections.
+
+    Each run writes as a writer of its own, on top of what earlier runs on the
+    same ``root`` wrote, so a second run finds nothing to correct.
+    """
+    root = root or fresh_dir(spark, "counter_tables")
+    settings = tables.stream_jobs(spark, data_dir)
+    # One name per configured table: a small settings table, read on the driver.
+    names = [r[0] for r in settings.where("enabled").select("table_name").distinct().collect()]
+    opened = [open_with_history(spark, data_dir, name, root) for name in names]
+    empty = spark.createDataFrame([], "table_name string, row_key string, family string, qualifier string, total bigint")
+    stored = reduce(DataFrame.unionByName, [t.totals() for t in opened], empty)
+    counts = w.count_words(record_words(spark, data_dir, keep=["topic"]), by=["topic"])
+    found = ctr.corrections(stored, counts, settings)
+    report = fresh_dir(spark, "counter_corrections")
+    found.write.parquet(report)
+    found = spark.read.schema(found.schema).parquet(report)
+    writer = f"repair-{uuid.uuid4()}"
+    for table in opened:
+        cells = found.where(F.col("table_name") == table.name).withColumnRenamed("correction", "delta")
+        table.write_batch(cells, writer, 0, one_row_per_cell=True)
+    return found
+
+
+COUNTER_TABLES_REPAIR_SQL = q.WITH_TOKENS + ", " + q.EFFECTIVE + """,
+jobs AS (SELECT DISTINCT job_id, table_name, coalesce(row_key, 'Counter') AS row_key, family,
+    unnest(string_split(topics, ',')) AS topic FROM stream_jobs WHERE enabled),
+w AS (SELECT table_name, row_key, family, word AS qualifier, count(*) AS wanted
+    FROM jobs JOIN tokens USING (topic) GROUP BY ALL),
+s AS (SELECT * FROM cells SEMI JOIN jobs USING (table_name, row_key, family))
+SELECT table_name, row_key, family, qualifier, coalesce(total, 0)::BIGINT AS stored,
+    coalesce(wanted, 0)::BIGINT AS wanted, (coalesce(wanted, 0) - coalesce(total, 0))::BIGINT AS correction
+FROM s FULL JOIN w USING (table_name, row_key, family, qualifier) WHERE coalesce(wanted, 0) <> coalesce(total, 0)
+"""
+
+
 def counter_table_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data files and bytes that each batch write left in a counter table's storage."""
     return ctr.stored_files(tables.counter_files(spark, data_dir))

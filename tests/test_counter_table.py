@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from logcounts.operators import counters as ctr
 from logcounts.session import fresh_dir
+from logcounts.plans.counters import counter_tables_repair
 from logcounts.sources.counter_table import BatchFolded, CounterTable, CounterTableExists
 
 CELLS = "row_key string, family string, qualifier string, delta bigint"
@@ -239,3 +240,9 @@ def test_stored_files_leaves_out_markers_and_leftovers(spark):
         "file_path string, file_bytes bigint, modified_at timestamp")
     got = [(r.table_name, r.folder, r.files, r.bytes) for r in ctr.stored_files(listing).collect()]
     assert got == [("t", "t/writer_id=w/batch_id=0", 2, 15)]
+
+
+def test_second_repair_finds_nothing(spark, sf0001, tmp_path):
+    root = str(tmp_path / "tables")
+    assert counter_tables_repair(spark, sf0001, root).count()
+    assert counter_tables_repair(spark, sf0001, root).count() == 0
