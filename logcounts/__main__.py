@@ -18,14 +18,14 @@ import argparse
 from pyspark.sql import functions as F
 
 from logcounts.operators.records import subscribe
-from logcounts.plans import counters, records, sketches, streams, words
+from logcounts.plans import activity, counters, records, sketches, streams, words
 from logcounts.session import STREAMING_CONF, build_session
 from logcounts.sources import streams as src
 from logcounts.sources.counter_table import CounterTable
 from logcounts.sources.schemas import STREAM_JOBS
 from logcounts.streaming.runner import counter_table_path, run_configured_jobs
 
-JOB_MODULES = [words, records, counters, sketches, streams]
+JOB_MODULES = [words, records, activity, counters, sketches, streams]
 
 
 def find_job(name: str):

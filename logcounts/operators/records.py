@@ -277,6 +277,19 @@ def start_positions(commits: DataFrame, messages: DataFrame, group: str) -> Data
                     F.coalesce("committed_offset", "first_offset").alias("start_offset")))
 
 
+def job_positions(jobs: DataFrame, commits: DataFrame, messages: DataFrame) -> DataFrame:
+    """Where each of ``jobs`` ``(job_id, consumer_group, topic)`` starts in each landed
+    partition of its topics (``start_offset``, as in :func:`start_positions`), and where
+    it will be after reading everything landed (``next_offset``)."""
+    landed = messages.groupBy(*PARTITION_KEY).agg(F.min("msg_offset").alias("first_offset"),
+                                                  (F.max("msg_offset") + 1).alias("end_offset"))
+    start = F.coalesce("committed_offset", "first_offset")
+    return (landed.join(jobs, "topic")
+            .join(latest_commits(commits), ["consumer_group", *PARTITION_KEY], "left")
+            .select("job_id", "consumer_group", *PARTITION_KEY, start.alias("start_offset"),
+                    F.greatest(start, "end_offset").alias("next_offset")))
+
+
 def from_positions(messages: DataFrame, starts: DataFrame) -> DataFrame:
     """Rows at or after each partition's start offset (one start row per
     partition, so the side is broadcast after a size check)."""
@@ -290,17 +303,12 @@ def positions_fingerprint(starts: DataFrame) -> str:
     return format((value or 0) & 0xFFFFFFFFFFFFFFFF, "016x")
 
 
-def next_positions(read: DataFrame, group: str) -> DataFrame:
-    """Commit rows moving ``group`` past everything in ``read``."""
-    return (read.groupBy(*PARTITION_KEY).agg((F.max("msg_offset") + 1).alias("next_offset"))
-            .select(F.lit(group).alias("consumer_group"), *PARTITION_KEY, "next_offset",
-                    F.current_timestamp().alias("committed_at"),
-                    F.lit(None).cast("string").alias("metadata")))
-
-
-def commit_positions(commits: DataFrame, path: str) -> None:
-    """Append commit rows to the commit log at ``path``."""
-    commits.write.mode("append").parquet(path)
+def commit_positions(positions: DataFrame, path: str) -> None:
+    """Append each group's ``next_offset`` in ``positions`` to the commit log at ``path``."""
+    (positions.groupBy("consumer_group", *PARTITION_KEY).agg(F.max("next_offset").alias("next_offset"))
+     .select("consumer_group", *PARTITION_KEY, "next_offset", F.current_timestamp().alias("committed_at"),
+             F.lit(None).cast("string").alias("metadata"))
+     .coalesce(1).write.mode("append").parquet(path))
 
 
 def starting_offsets_json(starts: DataFrame) -> str:

@@ -30,6 +30,13 @@ def tokens(df: DataFrame, text_col: str = "msg_value", keep: list[str] | tuple =
     return df.select(*keep, F.explode(split_words(line)).alias("word"))
 
 
+def tokens_and_records(df: DataFrame, text_col: str, keep: list[str]) -> DataFrame:
+    """:func:`tokens` and, for every record, a row without a word, so that one
+    count gives both words and records."""
+    words = F.coalesce(split_words(decode_utf8(text_col)), F.array().cast("array<string>"))
+    return df.select(*keep, F.explode(F.concat(F.array(F.lit(None).cast("string")), words)).alias("word"))
+
+
 def count_words(token_rows: DataFrame, by: list[str] | tuple = ()) -> DataFrame:
     """Occurrences per word within each ``by`` group, as ``n``."""
     return token_rows.groupBy(*by, "word").agg(F.count(F.lit(1)).alias("n"))

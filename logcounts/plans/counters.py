@@ -21,7 +21,7 @@ from logcounts.operators import records as rec
 from logcounts.operators import words as w
 from logcounts.plans import duck_sql as q
 from logcounts.plans.words import record_words
-from logcounts.session import fresh_dir
+from logcounts.session import fresh_dir, stored
 from logcounts.sources import tables
 from logcounts.sources.counter_table import CounterTable, cell_counts, word_increments
 from logcounts.sources.schemas import COUNTER_DELTAS
@@ -344,12 +344,9 @@ def counter_tables_repair(spark: SparkSession, data_dir: str, root: str | None =
     names = [r[0] for r in settings.where("enabled").select("table_name").distinct().collect()]
     opened = [open_with_history(spark, data_dir, name, root) for name in names]
     empty = spark.createDataFrame([], "table_name string, row_key string, family string, qualifier string, total bigint")
-    stored = reduce(DataFrame.unionByName, [t.totals() for t in opened], empty)
+    held = reduce(DataFrame.unionByName, [t.totals() for t in opened], empty)
     counts = w.count_words(record_words(spark, data_dir, keep=["topic"]), by=["topic"])
-    found = ctr.corrections(stored, counts, settings)
-    report = fresh_dir(spark, "counter_corrections")
-    found.write.parquet(report)
-    found = spark.read.schema(found.schema).parquet(report)
+    found = stored(ctr.corrections(held, counts, settings), "counter_corrections")
     writer = f"repair-{uuid.uuid4()}"
     for table in opened:
         cells = found.where(F.col("table_name") == table.name).withColumnRenamed("correction", "delta")
