@@ -211,5 +211,8 @@ def map_texts(rows: DataFrame, keep: list[str], fields: str,
             if batch.num_rows:
                 made = compute(batch.column(batch.num_columns - 1))
                 yield pa.RecordBatch.from_arrays(batch.columns[:-1] + made, names=schema.names)
+                # Arrow keeps freed memory for itself, and a Python worker outlives its task.
+                batch = made = None
+                pa.default_memory_pool().release_unused()
 
     return source.mapInArrow(run, schema)
