@@ -1,7 +1,8 @@
 """Secrets in text: known forms, and tokens that pass a battery of randomness tests.
 
 A token of 20 or more key characters is read in the smallest encoding that fits it
-(hex, base32, lower-case letters and digits, base64). Chi-squared uniformity, runs
+(hex, base32, lower-case letters and digits, base64), and so are its parts between
+separators, as a key may stand in a path or behind a prefix. Chi-squared uniformity, runs
 about the middle and lag-1 serial correlation give one combined p-value for
 "random in this encoding". Random tokens spread evenly over 0 to 1 while ordinary
 ones crowd near 0, so the upper half of the p-values tells how many random tokens a
@@ -27,7 +28,10 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
                     re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]+")
-KEY_CHARACTERS = re.compile(r"[A-Za-z0-9+/_=-]+")
+# An equals sign pads a key or stands between it and its name, but is never inside.
+KEY_CHARACTERS = re.compile(r"[A-Za-z0-9+/_-]+")
+# Parts of a token: between the signs of one base64 alphabet, of the other, and of both.
+PARTS = tuple(map(re.compile, (r"[A-Za-z0-9_-]+", r"[A-Za-z0-9+/]+", r"[A-Za-z0-9]+")))
 KINDS = ("assign", "access", "hex", "random")
 
 # Every assignment holds one of these, whatever the case of its letters.
@@ -96,20 +100,24 @@ def randomness(token: str, encoding: str) -> float:
 
 
 def _candidates(text: str) -> list[tuple[int, int, str, int, float]]:
-    """(start, end, encoding, length class, p-value) of each token that may be random."""
+    """(start, end, encoding, length class, p-value) of each token or part of one that
+    may be random, a token before its parts and longer parts first."""
     found = []
     for m in KEY_CHARACTERS.finditer(text):
-        if m.end() - m.start() >= SHORTEST:
-            token = m.group().strip("=")
-            encoding = encoding_of(token) if len(token) >= SHORTEST else None
+        if m.end() - m.start() < SHORTEST:
+            continue
+        places = {m.span()}
+        if not m.group().isalnum():
+            places.update(part.span() for parts in PARTS for part in parts.finditer(text, *m.span()))
+        for start, end in sorted(places, key=lambda p: (p[0] - p[1], p)):
+            encoding = encoding_of(text[start:end]) if end - start >= SHORTEST else None
             if encoding:
-                start = m.start() + m.group().index(token)
-                found.append((start, start + len(token), encoding, len(token).bit_length(), randomness(token, encoding)))
+                found.append((start, end, encoding, (end - start).bit_length(), randomness(text[start:end], encoding)))
     return found
 
 
 _KEY_TABLE = np.zeros(256, bool)
-_KEY_TABLE[list(texts.ASCII_WORD + b"+/_=-")] = True
+_KEY_TABLE[list(texts.ASCII_WORD + b"+/_-")] = True
 
 
 def _with_long_tokens(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -163,9 +171,9 @@ def find_secrets(text: str, cuts: dict[tuple[str, int], float], long_tokens: boo
     if long_tokens:
         spans += [Span(m.start(), 1, m.end(), m.start()) for m in ACCESS.finditer(text) if m.end() - m.start() >= 20]
         spans += [Span(m.start(), 2, m.end(), m.start()) for m in HEX.finditer(text) if m.end() - m.start() >= 24]
-        known = list(spans)
-        spans += [Span(start, 3, end, start) for start, end, encoding, length, p in _candidates(text)
-                  if p > cuts.get((encoding, length), 1.0) and not any(s.start < end and start < s.end for s in known)]
+        for start, end, encoding, length, p in _candidates(text):
+            if p > cuts.get((encoding, length), 1.0) and not any(s.start < end and start < s.end for s in spans):
+                spans.append(Span(start, 3, end, start))
     return sorted(spans)
 
 

@@ -165,6 +165,18 @@ def test_secrets_known_and_random(spark):
     assert found[100].base_sha256 == hashlib.sha256(found[100].spans.encode()).hexdigest()
 
 
+def test_random_secrets_behind_names_and_in_paths(spark):
+    # Credentials made up for this test.
+    random = np.random.default_rng(6)
+    letters = list(secret_scan.ENCODINGS["base64"][:62])
+    forms = ["AWS_SECRET_ACCESS_KEY={}", "see http://a.example/get?sig={}&x=1", "http://a.example/old-files/my_list/{}/x"]
+    keys = ["".join(random.choice(letters, 40)) for _ in range(180)]
+    rows = [(i, forms[i % 3].format(key)) for i, key in enumerate(keys)]
+    found = by_id(scan_secrets(table(spark, rows), keep=["doc_id"], clean_text="clean"))
+    for form in range(3):
+        assert sum(keys[i] not in found[i].clean for i in range(form, 180, 3)) >= 50
+
+
 def test_licences_named_and_quoted(spark):
     rows = [(1, "MIT license; the (Apache) License and mit\nLicense"), (2, "x " * 50 + "Permission is hereby granted, free of "
             "charge, to any person obtaining a copy of this Software and associated documentation files (the"),
