@@ -7,7 +7,8 @@ about the middle and lag-1 serial correlation give one combined p-value for
 "random in this encoding". Random tokens spread evenly over 0 to 1 while ordinary
 ones crowd near 0, so the upper half of the p-values tells how many random tokens a
 class of encoding and length holds, and where to cut so that ordinary tokens stay a
-small share of what is reported. These counts cover the whole table.
+small share of what is reported. These counts cover the whole table, each distinct
+token once, so that one in many copies doesn't stand for its class.
 """
 
 from __future__ import annotations
@@ -143,12 +144,15 @@ def random_token_cuts(docs: DataFrame) -> dict[tuple[str, int], float]:
         data, offsets = texts.flat(column)
         seen = [[] for _ in range(len(column))]
         for row in np.flatnonzero(_with_long_tokens(data, offsets)).tolist():
-            seen[row] = [{"encoding": e, "length": n, "bin": min(int(p * P_BINS), P_BINS - 1)}
-                         for _, _, e, n, p in _candidates(column[row].as_py())]
-        return [pa.array(seen, pa.list_(pa.struct({"encoding": pa.string(), "length": pa.int32(), "bin": pa.int32()})))]
-
-    fields = "seen array<struct<encoding:string,length:int,bin:int>>"
-    seen = texts.map_texts(docs, [], fields, compute).select(F.inline("seen"))
+            text = column[row].as_py()
+            seen[row] = [{"token": hashlib.blake2b(text[start:end].encode(), digest_size=16).digest(),
+                          "encoding": e, "length": n, "bin": min(int(p * P_BINS), P_BINS - 1)}
+                         for start, end, e, n, p in _candidates(text)]
+        return [pa.array(seen, pa.list_(pa.struct({"token": pa.binary(), "encoding": pa.string(), "length": pa.int32(),
+                                                   "bin": pa.int32()})))]
+
+    fields = "seen array<struct<token:binary,encoding:string,length:int,bin:int>>"
+    seen = texts.map_texts(docs, [], fields, compute).select(F.inline("seen")).distinct()
     counts: dict[tuple[str, int], np.ndarray] = {}
     for r in seen.groupBy("encoding", "length", "bin").count().collect():  # a few hundred rows at most
         counts.setdefault((r.encoding, r.length), np.ones(P_BINS))[r.bin] += r["count"]

@@ -177,6 +177,17 @@ def test_random_secrets_behind_names_and_in_paths(spark):
         assert sum(keys[i] not in found[i].clean for i in range(form, 180, 3)) >= 50
 
 
+def test_copies_of_one_token_leave_the_cut(spark):
+    # Credentials made up for this test.
+    random = np.random.default_rng(7)
+    letters = list(secret_scan.ENCODINGS["base64"][:62])
+    keys = ["".join(random.choice(letters, 40)) for _ in range(160)]
+    copied = next(k for k in keys[60:] if 0.45 < secret_scan.randomness(k, "base64") < 0.5)
+    rows = list(enumerate(keys[:60])) + [(i, copied) for i in range(100, 3100)]
+    found = by_id(scan_secrets(table(spark, rows)))
+    assert sum(found[i].spans == "random:0:40" for i in range(60)) >= 50
+
+
 def test_licences_named_and_quoted(spark):
     rows = [(1, "MIT license; the (Apache) License and mit\nLicense"), (2, "x " * 50 + "Permission is hereby granted, free of "
             "charge, to any person obtaining a copy of this Software and associated documentation files (the"),
