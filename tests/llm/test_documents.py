@@ -254,6 +254,15 @@ def test_longest_kept_suffix_scores_each_symbol(spark):
         assert scores[at - suffix_tree_lm.DEPTH] == tree.log10[tree.state[node]][stream[at]]
 
 
+def test_rare_contexts_are_kept_and_joined(spark, docs):
+    often, rare = int.from_bytes(b"aaaaa"), int.from_bytes(b"wxyzq")
+    counts = spark.createDataFrame([(often, 10_000_000), (rare, 100)], "value bigint, n bigint")
+    tree = suffix_tree_lm.learn_suffix_tree(counts)
+    assert tree.score(np.frombuffer(b"wxyzq", np.uint8))[0] > np.log10(0.95)
+    whole, parts = by_id(score_documents(docs)), by_id(score_documents(docs, frequent_contexts=40))
+    assert all(parts[i].score == pytest.approx(whole[i].score, rel=1e-5) for i in whole)
+
+
 def test_held_out_accuracy(spark, sf001):
     documents = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
     languages = identify_languages(documents).join(documents.select("doc_id", "lang"), "doc_id").where("held_out").toPandas()
