@@ -22,6 +22,9 @@ from logcounts.sources.tables import table_path
 # Documents with a smaller share of n-grams known to any language are taken for noise.
 LEAST_LANGUAGE_SCORE = 0.25
 
+# Documents that share this much of their passages are copies of each other.
+NEAR_DUPLICATE_PERCENT = 80
+
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(broadcast_if_small(stored(ids.distinct(), "dropped-ids")), "doc_id", "left_anti").select(docs.columns)
@@ -38,11 +41,22 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop near-duplicates but for the document with the smallest id of each group.
+    """Keep one row of each group of near-duplicates: the one with the smallest id.
 
-    Documents without an id stay.
+    Rows are told apart even if they share an id or have none. A row without an id
+    stays only if no row of its group has one.
     """
-    return _without(docs, near_duplicate_groups(docs).where("NOT kept AND doc_id IS NOT NULL").select("doc_id"))
+    row = fresh_name(docs, "row")
+    keyed = stored(docs.withColumn(row, F.monotonically_increasing_id()), "keyed-documents")
+    groups = near_duplicate_groups(keyed, row, NEAR_DUPLICATE_PERCENT).select(F.col(row).alias("row"), "component_id")
+    ids = keyed.select(F.col(row).alias("row"), "doc_id")
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row").alias("place")
+    members = stored(groups.join(ids, "row").select("component_id", place), "group-members")
+    first = (members.groupBy("component_id").agg(F.min("place").alias("first"), F.count("*").alias("rows"))
+             .where("rows > 1").select("component_id", F.col("first.row").alias("first")))
+    others = (members.join(broadcast_if_small(stored(first, "first-of-groups")), "component_id")
+              .where("place.row <> first").select(F.col("place.row").alias(row)))
+    return keyed.join(broadcast_if_small(stored(others, "dropped-rows")), row, "left_anti").select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

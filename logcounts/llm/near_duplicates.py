@@ -5,7 +5,8 @@ A document is the set of its distinct five-word shingles. Its signature holds
 at most 19 positions differ in at most one position of some chunk (pigeonhole),
 so each chunk is indexed once per position left out, and every pair under that
 distance meets in an index entry. At the similarity of 0.85, where 9 positions
-differ on average, a pair is missed with a chance of about 3 in 10 million.
+differ on average, a pair is missed with a chance of about 3 in 10 million. Below
+0.85, down to 0.8, signatures have 14 chunks, which keeps the chance as small.
 
 Documents that meet are gathered into units, and inside a unit all links are
 settled on the full shingle sets. Equal sets are collapsed first, so copies cost
@@ -28,12 +29,13 @@ from logcounts.llm.work import stored
 from logcounts.operators.joins import broadcast_if_small
 
 CHUNKS, CHUNK_SIZE, SYMBOL_BITS = 10, 6, 11
+MOST_CHUNKS = 14
 
 # Shingles whose documents one task compares; larger units are compared in parts.
 UNIT_SHINGLES = 1_000_000
 
 _U = np.uint64
-_SEEDS = texts.mix(np.arange(1000, 1000 + CHUNKS * CHUNK_SIZE, dtype=_U)) | _U(1)
+_SEEDS = texts.mix(np.arange(1000, 1000 + MOST_CHUNKS * CHUNK_SIZE, dtype=_U)) | _U(1)
 
 
 def _shingle_sets(column: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray]]]:
@@ -45,32 +47,32 @@ def _shingle_sets(column: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.
         yield hashes, bounds, [np.unique(hashes[a:b]) for a, b in zip(bounds, bounds[1:])]
 
 
-def _index_entries(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def _index_entries(hashes: np.ndarray, bounds: np.ndarray, chunks: int = CHUNKS) -> np.ndarray:
     """For each text with shingles, one key per chunk and position left out of it."""
     starts = bounds[:-1][np.diff(bounds) > 0]
     if not len(starts):
-        return np.zeros((0, CHUNKS * CHUNK_SIZE), np.int64)
-    low = np.stack([np.minimum.reduceat(hashes * seed, starts) for seed in _SEEDS], axis=1)
-    symbols = (texts.mix(low) & _U((1 << SYMBOL_BITS) - 1)).reshape(-1, CHUNKS, CHUNK_SIZE)
+        return np.zeros((0, chunks * CHUNK_SIZE), np.int64)
+    low = np.stack([np.minimum.reduceat(hashes * seed, starts) for seed in _SEEDS[:chunks * CHUNK_SIZE]], axis=1)
+    symbols = (texts.mix(low) & _U((1 << SYMBOL_BITS) - 1)).reshape(-1, chunks, CHUNK_SIZE)
     entries = []
     for left_out in range(CHUNK_SIZE):
         key = np.zeros(symbols.shape[:2], _U)
         for j in range(CHUNK_SIZE):
             if j != left_out:
                 key = (key << _U(SYMBOL_BITS)) | symbols[:, :, j]
-        entry = np.arange(CHUNKS, dtype=_U) * _U(CHUNK_SIZE) + _U(left_out)
-        entries.append((key << _U(6)) | entry)
+        entry = np.arange(chunks, dtype=_U) * _U(CHUNK_SIZE) + _U(left_out)
+        entries.append((key << _U(7)) | entry)
     return np.concatenate(entries, axis=1).astype(np.int64)
 
 
-def signatures(docs: DataFrame, id_column: str = "doc_id", shingle_words: int = 5) -> DataFrame:
+def signatures(docs: DataFrame, id_column: str = "doc_id", shingle_words: int = 5, chunks: int = CHUNKS) -> DataFrame:
     """``(id, n_shingles, set_id, entries)`` per row: the size and 128-bit digest of the
     shingle set, and the document's index entries. No words: size 0 and nulls."""
 
     def compute(column: pa.Array) -> list[pa.Array]:
         sizes, digests, entries = [], [], []
         for hashes, bounds, sets in _shingle_sets(column, shingle_words):
-            keys = iter(_index_entries(hashes, bounds))
+            keys = iter(_index_entries(hashes, bounds, chunks))
             for s in sets:
                 sizes.append(len(s))
                 digests.append(blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None)
@@ -164,9 +166,10 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", percent: i
       group if there are none.
     * Other columns are not read. An empty table gives no rows.
     """
-    if percent < 85:
-        raise ValueError("the signature index is laid out for a similarity of 85 percent or more")
-    signed = stored(signatures(docs, id_column, shingle_words).withColumnRenamed(id_column, "id"), "signatures")
+    if percent < 80:
+        raise ValueError("the signature index is laid out for a similarity of 80 percent or more")
+    chunks = CHUNKS if percent >= 85 else MOST_CHUNKS
+    signed = stored(signatures(docs, id_column, shingle_words, chunks).withColumnRenamed(id_column, "id"), "signatures")
     sets = signed.where("n_shingles > 0 AND id IS NOT NULL").groupBy("set_id").agg(
         F.min("id").alias("first_id"), F.count("*").alias("copies"))
     sets = stored(sets, "sets")

@@ -32,6 +32,16 @@ def test_runs_repeated_within_a_host_are_cut(spark):
     assert text_of(spark, []) == {}
 
 
+def test_one_row_of_each_group_stays(spark):
+    words = [f"w{i}" for i in range(204)]
+    near = " ".join("new" if i in (20, 60, 100, 140) else w for i, w in enumerate(words))  # 180 of 220 passages shared
+    text = " ".join(words)
+    rows = [(None, text), (2, near), (1, text), (1, text), (3, "told once"), (None, "no id"), (None, "no id"), (4, None), (5, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = [tuple(r) for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(1, text), (3, "told once"), (None, "no id"), (4, None), (5, None)], key=str)
+
+
 def test_pipeline_stages_take_effect(spark, sf0001):
     passage = spark.read.parquet(f"{sf0001}/benchmark.parquet").first().text
     docs = spark.read.parquet(f"{sf0001}/documents.parquet").limit(60).where("length(text) > 400")
