@@ -14,6 +14,7 @@ from logcounts.llm.near_duplicates import near_duplicate_groups
 from logcounts.llm.page_text import main_text
 from logcounts.llm.quality import score_quality
 from logcounts.llm.secret_scan import scan_secrets
+from logcounts.llm.simhash_groups import simhash_groups
 from logcounts.llm.suffix_tree_lm import score_documents
 from logcounts.sources.tables import table_path
 
@@ -70,3 +71,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document, learned from those with a known one."""
     return identify_languages(_table(spark, data_dir, "documents"))
+
+
+def simhash_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SimHash fingerprint of each document and its group of close fingerprints."""
+    return simhash_groups(_table(spark, data_dir, "documents"))
