@@ -241,31 +241,40 @@ def corrections(stored: DataFrame, topic_counts: DataFrame, settings: DataFrame)
             .withColumn("correction", F.col("wanted") - F.col("stored")).where("correction <> 0"))
 
 
-COMPACTED_WRITER = "compacted"
+def counted_cells(effective: DataFrame) -> DataFrame:
+    """Cell totals with ``writes``, the number of effective rows behind each."""
+    return effective.groupBy(*CELL).agg(checked_sum("delta").alias("total"), F.count(F.lit(1)).alias("writes"))
 
 
-def compact(effective: DataFrame, compacted_at) -> DataFrame:
-    """Fold effective delta rows into one row per cell, in the delta schema.
+def with_later_writes(cells: DataFrame, batches: DataFrame, folded: DataFrame, later: DataFrame,
+                      since=None) -> DataFrame:
+    """Compacted cells brought up to date without reading what they were made from.
 
-    Each writer's newest batch is kept as written, because a restarted stream
-    may still write that batch again; its later write must replace it under the
-    usual rule. Everything older, earlier compactions included, is summed into
-    rows of writer ``compacted``, batch 0, stamped ``compacted_at``. Totals over
-    the result equal totals over the input, and stay equal after later writes,
-    as long as no folded batch is written again.
+    ``cells`` comes from :func:`counted_cells`, ``batches`` lists the latest write of
+    each compacted batch (:func:`latest_writes`) and ``folded`` holds their delta rows.
+    A batch in ``later`` that was compacted before is replaced: its old rows, the only
+    ones looked up in ``folded``, are taken off again. Writes before ``since`` don't
+    count, in ``cells`` as in ``later``. The result has the columns of ``cells``.
     """
-    newest = broadcast_if_small(
-        effective.where(F.col("writer_id") != COMPACTED_WRITER)
-        .groupBy("table_name", "writer_id").agg(F.max("batch_id").alias("newest")))
-    marked = effective.join(newest, ["table_name", "writer_id"], "left")
-    replaceable = F.coalesce(F.col("batch_id") == F.col("newest"), F.lit(False))
-    folded = (marked.where(~replaceable)
-              .groupBy(*CELL).agg(checked_sum("delta").alias("delta"))
-              .select("table_name", F.lit(COMPACTED_WRITER).alias("writer_id"),
-                      F.lit(0).cast("bigint").alias("batch_id"),
-                      _ts(compacted_at).alias("written_at"),
-                      "row_key", "family", "qualifier", "delta"))
-    return folded.unionByName(marked.where(replaceable).select(*DELTA_COLUMNS))
+    known = batches.select(*BATCH, F.col("written_at").alias("folded_at"))
+    newer = (latest_writes(later).join(known, BATCH, "left")
+             .where("folded_at IS NULL OR written_at > folded_at"))
+    replaced = newer.where("folded_at IS NOT NULL").select(*BATCH, F.col("folded_at").alias("written_at"))
+    if since is not None:
+        newer, replaced = (d.where(F.col("written_at") >= _ts(since)) for d in (newer, replaced))
+    added = later.join(broadcast_if_small(newer.select(*BATCH, "written_at")), [*BATCH, "written_at"], "left_semi")
+    changes = added.select(*CELL, F.col("delta").alias("total"), F.lit(1).cast("bigint").alias("writes"))
+    # The bounds let the scan pass over files and row groups without a replaced batch.
+    writer, writer_to, batch, batch_to = replaced.agg(
+        F.min("writer_id"), F.max("writer_id"), F.min("batch_id"), F.max("batch_id")).first()
+    if writer is not None:
+        old = folded.where(F.col("writer_id").between(writer, writer_to) & F.col("batch_id").between(batch, batch_to))
+        old = old.join(broadcast_if_small(replaced), [*BATCH, "written_at"], "left_semi")
+        changes = changes.unionByName(old.select(
+            *CELL, (-F.col("delta")).alias("total"), F.lit(-1).cast("bigint").alias("writes")))
+    changes = changes.where("row_key IS NOT NULL")
+    return (cells.select(*CELL, "total", "writes").unionByName(changes).groupBy(*CELL)
+            .agg(checked_sum("total").alias("total"), F.sum("writes").alias("writes")).where("writes > 0"))
 
 
 def lookup_outcomes(requests: DataFrame, deltas: DataFrame) -> DataFrame:

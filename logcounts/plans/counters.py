@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -299,18 +300,62 @@ COUNTER_RESET_SQL = (
 
 
 def counter_compaction(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Write the counter table compacted to one row per cell (plus each
-    writer's newest batch, still replaceable) and return its totals."""
+    """Write the counter table compacted to one row per cell and return its totals.
+
+    Beside the ``cells`` in ``out`` lie ``batches``, the latest write of each batch, and
+    their ``rows``. With these, ``operators.counters.with_later_writes`` adds later
+    writes, also of batches that are compacted here.
+    """
     out = out or fresh_dir(spark, "counter_compaction")
-    effective = ctr.effective_deltas(tables.counter_deltas(spark, data_dir))
-    compacted = ctr.compact(effective, dt.datetime.now(dt.timezone.utc))
-    compacted.write.mode("error").partitionBy("table_name").parquet(out)
-    stored = spark.read.schema(COUNTER_DELTAS).parquet(out)
-    return ctr.totals(stored)
+    deltas = tables.counter_deltas(spark, data_dir)
+    ctr.effective_deltas(deltas).repartitionByRange(*ctr.BATCH).sortWithinPartitions(*ctr.BATCH).write.parquet(f"{out}/rows")
+    rows = spark.read.schema(COUNTER_DELTAS).parquet(f"{out}/rows")
+    ctr.latest_writes(rows).write.parquet(f"{out}/batches")
+    ctr.counted_cells(rows).write.parquet(f"{out}/cells")
+    return spark.read.parquet(f"{out}/cells").drop("writes")
 
 
 COUNTER_COMPACTION_SQL = COUNTER_TOTALS_SQL
 
+COMPACT_AT = [ctr.utc(m) for m in ("2026-03-03 00:00:00", "2026-03-04 13:10:00", "2026-03-05 06:00:00")]
+
+
+def counter_live_compaction(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Compact every counter table three times between its writes and return each cell's
+    total after the last compaction and after all writes."""
+    root = root or fresh_dir(spark, "counter_tables")
+    deltas = tables.counter_deltas(spark, data_dir)
+    bounds = [None, *COMPACT_AT, None]
+
+    def run(name: str) -> tuple[DataFrame, DataFrame]:
+        table = CounterTable(spark, f"{root}/{name}", name)
+        own = deltas.where(F.col("table_name") == name).dropDuplicates()
+        for begin, end in zip(bounds, bounds[1:]):
+            rows = own if begin is None else own.where(F.col("written_at") >= ctr._ts(begin))
+            table.load(rows if end is None else rows.where(F.col("written_at") < ctr._ts(end)))
+            if end is not None:
+                table.compact()
+        return table.totals(as_of=COMPACT_AT[-1] - dt.timedelta(microseconds=1)), table.totals()
+
+    # A row per table; the tables are independent, so they take turns on the executors.
+    names = [r[0] for r in deltas.select("table_name").distinct().collect()]
+    with ThreadPoolExecutor(8) as pool:
+        found = list(pool.map(run, names))
+    empty = spark.createDataFrame([], "table_name string, row_key string, family string, qualifier string, total bigint")
+    compacted, current = (reduce(DataFrame.unionByName, side, empty) for side in (zip(*found) if found else ([], [])))
+    return current.join(compacted.withColumnRenamed("total", "compacted"), ctr.CELL, "left").select(
+        *ctr.CELL, F.coalesce("compacted", F.lit(0).cast("bigint")).alias("compacted"), "total")
+
+
+COUNTER_LIVE_COMPACTION_SQL = q.WITH_EFFECTIVE + """,
+early AS (SELECT * FROM deltas WHERE written_at < TIMESTAMP '2026-03-05 06:00:00'),
+early_latest AS (SELECT table_name, writer_id, batch_id, max(written_at) AS written_at FROM early GROUP BY ALL),
+compacted AS (SELECT table_name, row_key, family, qualifier, sum(delta)::BIGINT AS compacted FROM
+    (SELECT DISTINCT e.* FROM early e JOIN early_latest USING (table_name, writer_id, batch_id, written_at)) GROUP BY ALL)
+SELECT table_name, row_key, family, qualifier, coalesce(compacted, 0)::BIGINT AS compacted, total
+FROM cells LEFT JOIN compacted USING (table_name, row_key, family, qualifier)
+"""
+
 
 BACKFILL_TABLE, BACKFILL_WRITER = "all_totals", "backfill"
 

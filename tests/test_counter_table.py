@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from logcounts.operators import counters as ctr
 from logcounts.session import fresh_dir
 from logcounts.plans.counters import counter_tables_repair
-from logcounts.sources.counter_table import BatchFolded, CounterTable, CounterTableExists
+from logcounts.sources import counter_table
+from logcounts.sources.counter_table import CounterTable, CounterTableExists
 
 CELLS = "row_key string, family string, qualifier string, delta bigint"
 
@@ -97,20 +98,18 @@ def test_landed_replays_keep_only_the_latest_write(spark):
     assert early == {"a": 5, "b": 2}
 
 
-def test_compaction_keeps_totals_and_the_replay_rule(spark):
-    t0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+def test_later_writes_replace_compacted_batches(spark):
     schema = ("table_name string, writer_id string, batch_id bigint, written_at timestamp, "
               "row_key string, family string, qualifier string, delta bigint")
-    rows = [("t", "w", b, t0 + dt.timedelta(minutes=b), "Counter", "c", q, b + 1)
+    rows = [("t", "w", b, T0 + dt.timedelta(minutes=b), "Counter", "c", q, b + 1)
             for b in range(4) for q in ("a", "b")]
-    deltas = spark.createDataFrame(rows, schema)
-    compacted = ctr.compact(ctr.effective_deltas(deltas), t0 + dt.timedelta(days=1))
-    assert sorted(ctr.totals(compacted).collect()) == sorted(ctr.totals(deltas).collect())
-    replay = spark.createDataFrame([("t", "w", 3, t0 + dt.timedelta(days=2), "Counter", "c", "a", 100)],
-                                   schema)
-    after = {r.qualifier: r.total for r in ctr.totals(compacted.unionByName(replay)).collect()}
-    direct = {r.qualifier: r.total for r in ctr.totals(deltas.unionByName(replay)).collect()}
-    assert after == direct
+    late = [("t", "w", 0, T0 + dt.timedelta(days=2), "Counter", "c", "a", 100),  # b is gone from this batch
+            ("t", "w", 1, T0 + dt.timedelta(seconds=1), "Counter", "c", "a", 7),  # older than what is compacted
+            ("t", "w", 9, T0 + dt.timedelta(days=2), "Counter", "c", "new", 0)]
+    deltas, later = spark.createDataFrame(rows, schema), spark.createDataFrame(late, schema)
+    effective = ctr.effective_deltas(deltas)
+    after = ctr.with_later_writes(ctr.counted_cells(effective), ctr.latest_writes(effective), effective, later)
+    assert sorted(after.drop("writes").collect()) == sorted(ctr.totals(deltas.unionByName(later)).collect())
 
 
 @settings(max_examples=15, deadline=None)
@@ -204,11 +203,73 @@ def test_compaction_of_a_table_in_use(spark, table):
     again.compact()
     again.compact()
     assert totals(CounterTable(spark, table.path, "t")) == {("Counter", "x"): 133}
-    with pytest.raises(BatchFolded):
-        again.write_batch(cells(spark, [("Counter", "c", "x", 1)]), "w", 1)
+    table.write_batch(cells(spark, [("Counter", "c", "x", 40)]), "w", 0)  # by a writer that was never told
+    assert totals(again) == {("Counter", "x"): 172}
+    again.write_batch(cells(spark, []), "w", 3)  # a compacted batch becomes empty
+    assert totals(again) == {("Counter", "x"): 72}
     assert [r.n_rows for r in again.cell_count().collect()] == [1]
 
 
+def test_past_totals_survive_compaction(spark, table):
+    def at(day):
+        return {r.qualifier: r.total for r in table.totals(as_of=T0 + dt.timedelta(days=day)).collect()}
+
+    for day in range(6):
+        table.write_batch(cells(spark, [("Counter", "c", "x", 10 ** day), ("Counter", "c", f"d{day}", 1)]), "w", day,
+                          written_at=T0 + dt.timedelta(days=day))
+        if day % 2:
+            table.compact()
+    table.write_batch(cells(spark, [("Counter", "c", "x", 7)]), "w", 0, written_at=T0 + dt.timedelta(days=9))
+    assert at(0) == {"x": 1, "d0": 1}
+    assert at(4)["x"] == 11_111 and at(8)["x"] == 111_111 and "d0" in at(8)
+    assert at(9)["x"] == 111_117 and "d0" not in at(9)
+    assert at(-1) == {}
+    read = table.totals(as_of=T0 + dt.timedelta(days=4)).inputFiles()
+    assert any("/_compactions/2/cells/" in f for f in read) and not any("/_compactions/1/" in f for f in read)
+    table.reset(at=T0 + dt.timedelta(days=4))
+    assert {r.qualifier: r.total for r in table.totals().collect()} == {"x": 110_007, "d4": 1, "d5": 1}
+    table.compact()
+    assert {r.qualifier: r.total for r in table.totals().collect()} == {"x": 110_007, "d4": 1, "d5": 1}
+
+
+def test_a_write_during_a_compaction_is_not_lost(spark, table, monkeypatch):
+    table.write_batch(cells(spark, [("Counter", "c", "x", 1)]), "w", 0)
+    real, calls = CounterTable._compactions, []
+
+    def compactions(self):
+        calls.append(1)
+        if len(calls) == 2:  # the batch is on disk, and the writer looks whether anything changed
+            other = CounterTable(spark, table.path, "t")
+            monkeypatch.setattr(CounterTable, "_compactions", real)
+            other.compact()
+        return real(self)
+
+    monkeypatch.setattr(CounterTable, "_compactions", compactions)
+    table.write_batch(cells(spark, [("Counter", "c", "x", 5)]), "w", 1)
+    assert totals(table) == {("Counter", "x"): 6}
+
+
+def test_a_lookup_reads_a_small_part_of_the_cells(spark, table, monkeypatch):
+    import glob
+    import pyarrow.parquet as pq
+    monkeypatch.setattr(counter_table, "CELLS_PER_ROW_GROUP", 500)
+    many = spark.range(20_000).selectExpr("'Counter' AS row_key", "'c' AS family", "concat('w', id) AS qualifier", "id AS delta")
+    table.write_batch(many, "w", 0)
+    table.compact()
+    table.write_batch(cells(spark, [("Counter", "c", "w77", 1), ("Counter", "c", "w78", 1)]), "w", 1)
+    wanted = [("Counter", "w77"), ("Counter", "absent"), ("Other", "w78")]
+    found = table.totals(counters_only=wanted)
+    assert [(r.qualifier, r.total) for r in found.collect()] == [("w77", 78)]
+    assert "In(cell_hash, [" in found._jdf.queryExecution().toString()  # a filter that the scan applies to row groups
+    key = spark.range(1).selectExpr("xxhash64('Counter', 'w77')").first()[0]
+    groups = []
+    for file in glob.glob(table.path.removeprefix("file:") + "/_compactions/1/cells/*.parquet"):
+        data = pq.ParquetFile(file).metadata
+        column = next(i for i in range(data.num_columns) if data.row_group(0).column(i).path_in_schema == "cell_hash")
+        groups += [data.row_group(g).column(column).statistics for g in range(data.num_row_groups)]
+    assert len(groups) >= 40 and sum(g.min <= key <= g.max for g in groups) == 1
+
+
 def test_a_mistyped_path_is_an_error(spark, table):
     with pytest.raises(AnalysisException):
         CounterTable(spark, table.path + "-typo", "t").totals().collect()
@@ -223,14 +284,6 @@ def test_storage_options_reach_the_files(spark, table):
     assert column.compression == "SNAPPY"
 
 
-def test_compacting_landed_history_twice(spark):
-    rows = [("t", "w", b, T0 + dt.timedelta(minutes=b), "Counter", "c", "a", 2) for b in range(3)]
-    once = ctr.compact(spark.createDataFrame(rows, DELTA_SCHEMA), T0 + dt.timedelta(days=1))
-    later = spark.createDataFrame([("t", "w", 3, T0 + dt.timedelta(days=2), "Counter", "c", "a", 5)], DELTA_SCHEMA)
-    twice = ctr.compact(ctr.effective_deltas(once.unionByName(later)), T0 + dt.timedelta(days=3))
-    assert [r.total for r in ctr.totals(twice).collect()] == [11]
-
-
 def test_stored_files_leaves_out_markers_and_leftovers(spark):
     at = dt.datetime(2026, 3, 2)
     listing = spark.createDataFrame(
