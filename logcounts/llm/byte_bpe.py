@@ -4,7 +4,8 @@ Every prefix of a piece of text has exactly one token that can stand last in its
 encoding: the one that the merge rules leave beside the last token of what comes
 before it. :meth:`Encoder.last_tokens` keeps that token for each prefix. Text that
 is appended, or changed near the end, costs only the prefixes after the last
-common one, and the encoding is read off backwards.
+common one, and the encoding is read off backwards. Short pieces of text share their
+prefixes in one memory, and only those that an encoding passes through are worked out.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import base64
 import hashlib
 import os
 import re
+from functools import cache
 
 import ahocorasick
 import numpy as np
@@ -33,6 +35,9 @@ _SPACES_TOGETHER = re.compile(r"\s\s")
 # Entries kept per cache before the older half is forgotten.
 CACHE_ENTRIES = 100_000
 
+# Bytes up to which a piece is looked up by its prefixes; longer ones are read in one pass.
+SHORT_PIECE = 40
+
 
 def read_ranks(raw: str) -> dict[bytes, int]:
     """Token bytes and their ranks from the text of a rank file: base64, space, rank."""
@@ -68,6 +73,7 @@ class Encoder:
         self.packed = {token: rank.to_bytes(4, "little") for token, rank in ranks.items()}
         self.split = regex.compile(pattern).findall
         self.words = _Recent(lambda word: self._pieces(" " + word))
+        self.prefixes = _Recent(self._prefix)
         self.stays: dict[int, bool] = {}
         self.endings = ahocorasick.Automaton()  # finds all tokens that end at a byte
         for token, rank in ranks.items():
@@ -84,8 +90,29 @@ class Encoder:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
     def _pieces(self, text: str) -> bytes:
-        return b"".join([self.packed.get(piece) or self.read_off(piece, self.last_tokens(piece))
-                         for piece in (p.encode() for p in self.split(text))])
+        return b"".join([self.packed.get(piece) or self._ids(piece) for piece in map(str.encode, self.split(text))])
+
+    def _ids(self, piece: bytes) -> bytes:
+        if len(piece) <= SHORT_PIECE:
+            return self.prefixes[piece][1]
+        return self.read_off(piece, self.last_tokens(piece))
+
+    def _prefix(self, prefix: bytes) -> tuple[int, bytes]:
+        """The last token of a prefix and all its packed ids, from those of shorter prefixes."""
+        ranks, packed, stays, size = self.ranks, self.packed, self.stays, len(self.ranks)
+        if prefix in ranks:
+            return ranks[prefix], packed[prefix]
+        for start in range(1, len(prefix)):
+            token = ranks.get(prefix[start:])
+            if token is None:
+                continue
+            before = prefix[:start]
+            last = ranks.get(before)
+            last, ids = self.prefixes[before] if last is None else (last, packed[before])
+            pair = last * size + token
+            if stays[pair] if pair in stays else self._stays(last, token):
+                return token, ids + packed[prefix[start:]]
+        raise ValueError(f"the vocabulary has no token for {prefix!r}")
 
     def last_tokens(self, piece: bytes, known: list[int] | None = None) -> list[int]:
         """The last token of each prefix of ``piece``.
@@ -142,6 +169,12 @@ class Encoder:
         return parts
 
 
+@cache
+def _encoder(raw: str) -> Encoder:
+    """The encoder of a rank file's text, which a Python worker keeps for its later tasks."""
+    return Encoder(read_ranks(raw))
+
+
 def encode_documents(docs: DataFrame, rank_file: str, keep: list[str] | None = None,
                      digests_only: bool = False) -> DataFrame:
     """Encode each ``text`` and decode it again.
@@ -156,17 +189,15 @@ def encode_documents(docs: DataFrame, rank_file: str, keep: list[str] | None = N
     """
     with open(rank_file, encoding="ascii") as f:
         raw = docs.sparkSession.sparkContext.broadcast(f.read())
-    encoders: list[Encoder] = []
 
     def compute(column: pa.Array) -> list[pa.Array]:
-        if not encoders:
-            encoders.append(Encoder(read_ranks(raw.value)))
+        encoder = _encoder(raw.value)
         counts, ids_digests, text_digests, ids = [], [], [], []
         for text in column:
-            packed = encoders[0].encode(text.as_py() or "")
+            packed = encoder.encode(text.as_py() or "")
             counts.append(len(packed) // 4)
             ids_digests.append(hashlib.sha256(packed).hexdigest())
-            text_digests.append(hashlib.sha256(encoders[0].decode(packed)).hexdigest())
+            text_digests.append(hashlib.sha256(encoder.decode(packed)).hexdigest())
             if not digests_only:
                 ids.append(np.frombuffer(packed, "<u4").astype(np.int32))
         made = [pa.array(counts, pa.int64()), pa.array(ids_digests), pa.array(text_digests)]
