@@ -25,10 +25,14 @@ from logcounts.llm.folds import in_fold
 from logcounts.llm.work import ship_package, stored
 
 GRAM_BYTES = 5
-SLOT_BITS = 20
 PROBES = 2
 LEAST_SHARE = 0.1
 
+# The filter has eight slots for each n-gram or more, so about one unknown n-gram in 20 at
+# most seems known. If there are more n-grams than this, the most frequent ones are kept.
+SLOTS_PER_GRAM = 8
+MOST_GRAMS = 500_000
+
 # Pairs of (language, n-gram) that a task adds up before it hands them on.
 PENDING = 1_000_000
 
@@ -38,6 +42,12 @@ _LETTERS[97:123] = np.arange(97, 123)
 _LETTERS[128:] = np.arange(128, 256)
 
 
+def _places(packed: np.ndarray, slots: int) -> list[np.ndarray]:
+    """The slots of each n-gram in a filter of ``slots``, a power of two."""
+    shift = _U(65 - slots.bit_length())
+    return [(texts.mix(packed + _U(p)) >> shift).astype(np.int64) for p in range(PROBES)]
+
+
 def grams(data: np.ndarray) -> np.ndarray:
     """The n-gram that starts at each byte but the last few, packed into an integer."""
     return texts.pack_bytes(_LETTERS[data], GRAM_BYTES)
@@ -86,7 +96,7 @@ class LanguageFilter(NamedTuple):
 
     def languages_with(self, packed: np.ndarray) -> list[np.ndarray]:
         """For each n-gram the bits of the languages that contain it."""
-        places = [(texts.mix(packed + _U(p)) >> _U(64 - SLOT_BITS)).astype(np.int64) for p in range(PROBES)]
+        places = _places(packed, self.slots.shape[1])
         masks = []
         for word in self.slots:
             mask = word[places[0]]
@@ -99,29 +109,34 @@ class LanguageFilter(NamedTuple):
 def learn_languages(docs: DataFrame, label: str = "lang") -> LanguageFilter:
     """A filter of the n-grams of each value of ``label``, counted over all of ``docs``.
 
-    The filter has ``2 ** SLOT_BITS`` slots whatever the size of ``docs``; its rows,
-    at most one per slot, are all that reaches the driver.
+    The number of slots follows from that of the n-grams, of which the ``MOST_GRAMS`` most
+    frequent ones are kept at most; the filled slots are all that reaches the driver.
     """
     counted = stored(count_grams(docs, label), "language-grams")
     totals = {r.label: r.n for r in counted.groupBy("label").agg(F.sum("n").alias("n")).collect()}
     languages = sorted(totals)
     words = max(1, -(-len(languages) // 63))
-    slots = np.zeros((words, 1 << SLOT_BITS), _U)
+    slots = np.zeros((words, 1), _U)
     if languages:
         index = docs.sparkSession.createDataFrame(
             [(name, float(totals[name]), i // 63, 1 << (i % 63)) for i, name in enumerate(languages)],
             "label string, total double, word int, bit bigint")
         shares = counted.join(F.broadcast(index), "label").withColumn("share", F.col("n") / F.col("total"))
-        best = shares.groupBy("gram").agg(F.max("share").alias("best"),
-                                          F.collect_list(F.struct("share", "word", "bit")).alias("found"))
+        best = stored(shares.groupBy("gram").agg(F.max("share").alias("best"),
+                                                 F.collect_list(F.struct("share", "word", "bit")).alias("found")), "best-grams")
+        known = best.count()
+        if known > MOST_GRAMS:
+            least = best.agg(F.percentile_approx("best", 1 - MOST_GRAMS / known, 100_000)).first()[0]
+            best = best.where(F.col("best") > least)
+        size = 1 << (SLOTS_PER_GRAM * min(known, MOST_GRAMS)).bit_length()
+        slots = np.zeros((words, size), _U)
         kept = (best.select("gram", "best", F.explode("found").alias("f")).where(F.col("f.share") >= LEAST_SHARE * F.col("best"))
                 .groupBy("gram", "f.word").agg(F.bit_or("f.bit").alias("mask")))
 
         def place(batches):
             for batch in batches:
                 gram = batch.column(0).to_numpy().astype(_U)
-                for p in range(PROBES):
-                    slot = (texts.mix(gram + _U(p)) >> _U(64 - SLOT_BITS)).astype(np.int64)
+                for slot in _places(gram, size):
                     yield pa.RecordBatch.from_arrays([pa.array(slot), batch.column(1), batch.column(2)],
                                                      names=["slot", "word", "mask"])
 
@@ -178,3 +193,19 @@ def identify_languages(docs: DataFrame, held_out: tuple[int, int] = (1, 3)) -> D
     model = learn_languages(docs.where(~in_fold(*held_out)).select("lang", "text"))
     found = predict_language(docs.select("doc_id", "text"), model)
     return found.select("doc_id", in_fold(*held_out).alias("held_out"), "lang_pred", "score")
+
+
+def predict_by_others(docs: DataFrame, keep: list[str], names: tuple[str, str], label: str = "lang") -> DataFrame | None:
+    """:func:`predict_language` with a filter that has not learned from the document itself.
+
+    Documents are parted in two by a hash of their text, so that copies stay together,
+    and each part is judged by what the other one teaches. If one part has no labelled
+    text, all are judged by one filter; without any label there is no result.
+    """
+    part = F.pmod(F.xxhash64("text"), F.lit(2))
+    models = [learn_languages(docs.where(part != p).select(label, "text"), label) for p in (0, 1)]
+    if all(m.languages for m in models):
+        found = [predict_language(docs.where(part == p), model, keep, names) for p, model in enumerate(models)]
+        return found[0].union(found[1])
+    model = learn_languages(docs.select(label, "text"), label)
+    return predict_language(docs, model, keep, names) if model.languages else None

@@ -1,5 +1,7 @@
 """Main text of made-up pages, and the pipeline from documents to token ids."""
 
+import random
+
 import corpus_pipeline
 from logcounts.llm.page_text import main_text
 
@@ -61,3 +63,26 @@ def test_pipeline_stages_take_effect(spark, sf0001):
     assert kept[10_003].n_chars == len(kept[10_003].text) and len(kept) > 20
     encoded = corpus_pipeline.STAGES[-1][1](spark, docs, sf0001)
     assert encoded.count() == len(kept) and encoded.where("size(ids) <> n_tokens").count() == 0
+
+
+def test_noise_goes_whatever_its_label(spark, sf0001):
+    draw = random.Random(6)
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet")
+    noise = [("".join(draw.choice("bcdfghjklmnpqrstvwxz  ") for _ in range(400)), "en") for _ in range(20)]
+    noise += [(noise[0][0], "en"), ("12 + 34", "en"), (None, "fr")]
+    rows = spark.createDataFrame([(10_000 + i, t, label, "s", 9) for i, (t, label) in enumerate(noise)], docs.schema)
+    kept = corpus_pipeline.keep_known_languages(spark, docs.unionByName(rows), sf0001)
+    ids = {r.doc_id for r in kept.select("doc_id").collect()}
+    assert not [i for i in ids if i >= 10_000]
+    lettered = docs.where("text RLIKE '[a-z]{3}'").count()
+    assert len(ids) >= 0.98 * lettered
+    assert corpus_pipeline.keep_known_languages(spark, docs.where("doc_id < 0"), sf0001).count() == 0
+
+
+def test_benchmark_passages_are_found_by_row(spark, sf0001):
+    passage = next(r.text for r in spark.read.parquet(f"{sf0001}/benchmark.parquet").collect() if len(r.text.split()) > 12)
+    rows = [(None, passage), (1, f"see: {passage}"), (1, "shares an id with it"), (None, "no id"), (2, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = corpus_pipeline.drop_benchmark_passages(spark, docs, sf0001).collect()
+    assert sorted(map(tuple, kept), key=repr) == sorted(rows[2:], key=repr)
+    assert corpus_pipeline.drop_benchmark_passages(spark, docs.where("doc_id > 9"), sf0001).count() == 0
