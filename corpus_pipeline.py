@@ -12,32 +12,40 @@ from pyspark.sql import functions as F
 
 from logcounts.llm.byte_bpe import encode_documents, rank_path
 from logcounts.llm.contamination import contaminated_documents
-from logcounts.llm.language import learn_languages, predict_language
+from logcounts.llm.language import predict_by_others
 from logcounts.llm.near_duplicates import near_duplicate_groups
 from logcounts.llm.secret_scan import scan_secrets
 from logcounts.llm.work import fresh_name, stored
 from logcounts.operators.joins import broadcast_if_small
 from logcounts.sources.tables import table_path
 
-# Documents with a smaller share of n-grams known to any language are taken for noise.
-LEAST_LANGUAGE_SCORE = 0.25
+# Documents that score less than this share of what the median document does are taken for noise.
+LEAST_LANGUAGE_SCORE = 0.3
 
 # Documents that share this much of their passages are copies of each other.
 NEAR_DUPLICATE_PERCENT = 80
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.join(broadcast_if_small(stored(ids.distinct(), "dropped-ids")), "doc_id", "left_anti").select(docs.columns)
+def _with_row_keys(docs: DataFrame, row: str) -> DataFrame:
+    """``docs`` with a key for each row, stored so that it never changes."""
+    return stored(docs.withColumn(row, F.monotonically_increasing_id()), "keyed-documents")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a letter or in none of the languages that ``lang`` names."""
+    """Drop documents without a letter or in none of the languages that ``lang`` names.
+
+    What counts is how many of its n-grams other documents of a language have, compared
+    with the median document. A document's own label is no help to it. If no document
+    has a label, all stay.
+    """
     language, score = fresh_name(docs, "language"), fresh_name(docs, "language_score")
-    model = learn_languages(docs)
-    if not model.languages:  # nothing to tell languages by
+    judged = predict_by_others(docs, docs.columns, (language, score))
+    if judged is None:
         return docs
-    judged = predict_language(docs, model, keep=docs.columns, names=(language, score))
-    return judged.where((F.col(language) != "und") & (F.col(score) >= LEAST_LANGUAGE_SCORE)).select(docs.columns)
+    judged = stored(judged, "judged-documents")
+    median = judged.where(F.col(language) != "und").agg(F.percentile_approx(score, 0.5)).first()[0]
+    least = LEAST_LANGUAGE_SCORE * (median or 0.0)
+    return judged.where((F.col(language) != "und") & (F.col(score) >= least)).select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -47,7 +55,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
     stays only if no row of its group has one.
     """
     row = fresh_name(docs, "row")
-    keyed = stored(docs.withColumn(row, F.monotonically_increasing_id()), "keyed-documents")
+    keyed = _with_row_keys(docs, row)
     groups = near_duplicate_groups(keyed, row, NEAR_DUPLICATE_PERCENT).select(F.col(row).alias("row"), "component_id")
     ids = keyed.select(F.col(row).alias("row"), "doc_id")
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row").alias("place")
@@ -60,9 +68,16 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold ten consecutive words of a benchmark item, or a whole shorter one."""
+    """Drop documents that hold ten consecutive words of a benchmark item, or a whole shorter one.
+
+    Each row is judged by its own text, also if it has no id or shares one.
+    """
     benchmark = spark.read.parquet(table_path(data_dir, "benchmark"))
-    return _without(docs, contaminated_documents(docs, benchmark).where("contaminated").select("doc_id"))
+    row = fresh_name(docs, "row")
+    keyed = _with_row_keys(docs, row)
+    judged = contaminated_documents(keyed.select(F.col(row).alias("doc_id"), "text"), benchmark)
+    found = stored(judged.where("contaminated").select(F.col("doc_id").alias(row)), "contaminated-rows")
+    return keyed.join(broadcast_if_small(found), row, "left_anti").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
