@@ -14,7 +14,7 @@ import base64
 import hashlib
 import os
 import re
-from functools import cache
+from functools import cache, cached_property
 
 import ahocorasick
 import numpy as np
@@ -33,7 +33,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _SPACES_TOGETHER = re.compile(r"\s\s")
 
 # Entries kept per cache before the older half is forgotten.
-CACHE_ENTRIES = 100_000
+CACHE_ENTRIES = 50_000
 
 # Bytes up to which a piece is looked up by its prefixes; longer ones are read in one pass.
 SHORT_PIECE = 40
@@ -75,10 +75,15 @@ class Encoder:
         self.words = _Recent(lambda word: self._pieces(" " + word))
         self.prefixes = _Recent(self._prefix)
         self.stays: dict[int, bool] = {}
-        self.endings = ahocorasick.Automaton()  # finds all tokens that end at a byte
-        for token, rank in ranks.items():
-            self.endings.add_word(token.decode("latin-1"), (rank, len(token)))
-        self.endings.make_automaton()
+
+    @cached_property
+    def endings(self) -> ahocorasick.Automaton:
+        """Finds all tokens that end at a byte."""
+        found = ahocorasick.Automaton()
+        for token, rank in self.ranks.items():
+            found.add_word(token.decode("latin-1"), (rank, len(token)))
+        found.make_automaton()
+        return found
 
     def encode(self, text: str) -> bytes:
         if _SPACES_TOGETHER.search(text):

@@ -73,7 +73,7 @@ def count_grams(docs: DataFrame, label: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array([name] * len(gram), pa.string()), pa.array(gram), pa.array(n)],
                                                  names=["label", "gram", "n"])
 
-        for batch in batches:
+        for batch in (part for whole in batches for part in texts.slices(whole)):
             labels = batch.column(0)
             for name in pc.unique(labels).to_pylist():
                 tally = tallies.setdefault(name, texts.Tally())

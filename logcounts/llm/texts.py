@@ -87,6 +87,14 @@ def blocks(offsets: np.ndarray, size: int = BLOCK) -> Iterator[tuple[int, int]]:
         low = high
 
 
+def slices(batch: pa.RecordBatch, size: int = 4 * BLOCK) -> Iterator[pa.RecordBatch]:
+    """Consecutive parts of a batch whose last column, its texts, holds at most ``size``
+    bytes, one row at least. What is computed from a part is freed before the next."""
+    _, offsets = flat(batch.column(batch.num_columns - 1))
+    for low, high in blocks(offsets, size):
+        yield batch.slice(low, high - low)
+
+
 def _powers_to(n: int) -> tuple[np.ndarray, np.ndarray]:
     global _powers, _inverses
     if len(_powers) < n:
@@ -208,11 +216,12 @@ def map_texts(rows: DataFrame, keep: list[str], fields: str,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                made = compute(batch.column(batch.num_columns - 1))
-                yield pa.RecordBatch.from_arrays(batch.columns[:-1] + made, names=schema.names)
-                # Arrow keeps freed memory for itself, and a Python worker outlives its task.
-                batch = made = None
-                pa.default_memory_pool().release_unused()
+            for part in slices(batch):
+                made = compute(part.column(part.num_columns - 1))
+                yield pa.RecordBatch.from_arrays(part.columns[:-1] + made, names=schema.names)
+                part = made = None
+            # Arrow keeps freed memory for itself, and a Python worker outlives its task.
+            batch = None
+            pa.default_memory_pool().release_unused()
 
     return source.mapInArrow(run, schema)
