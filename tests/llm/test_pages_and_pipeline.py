@@ -34,6 +34,42 @@ def test_runs_repeated_within_a_host_are_cut(spark):
     assert text_of(spark, []) == {}
 
 
+def test_elements_end_where_html_ends_them(spark):
+    pages = ["<article><p class='notice'>Ad<p>Real paragraph<p>More</article>",
+             "<article><h2 id='search-algorithms'>Search</h2><div id=related-work>Work</div><p id='share-prices'>Up</article>",
+             "<article><ul><li class=ad>Buy<li>One<ul><li>in</ul><li>Two</ul><table><tr><td class=promo>x<td>A<tr><td>B</table></article>",
+             "<article><div class=ad><p>Buy<div>now</div></div><p>Text <b>bold<p>next</article>",
+             "<article>Kept<div id=comments>Nice!</div></article>"]
+    got = text_of(spark, [("http://a.com/", page) for page in pages])
+    assert got == {0: "Real paragraph More", 1: "Search Work Up", 2: "One in Two A B", 3: "Text bold next", 4: "Kept"}
+
+
+def test_repeats_match_a_direct_search(spark):
+    draw = random.Random(7)
+    menu = [f"item{i}" for i in range(7)]
+    pages = []
+    for host in "ab":
+        for number in range(30):
+            words = [draw.choice("uvwxyz") + str(draw.randrange(9)) for _ in range(40)]
+            if number % 3:
+                words[10:10] = menu
+            if number in (4, 5):  # a phrase that two of thirty pages share is no boilerplate
+                words[30:36] = [f"said{i}" for i in range(6)]
+            pages.append((f"http://{host}.com/{number}", words))
+        pages.append((f"http://{host}.com/copy", pages[-1][1]))
+    got = text_of(spark, [(url, f"<p>{' '.join(w[:20])}</p><div>{' '.join(w[20:])}</div>") for url, w in pages])
+    for i, (url, words) in enumerate(pages):
+        others = {tuple(w) for u, w in pages if u[:12] == url[:12]}
+        covered = set()
+        for at in range(len(words) - 4):
+            run = tuple(words[at:at + 5])
+            n = sum(any(o[j:j + 5] == run for j in range(len(o) - 4)) for o in others)
+            if n >= max(2, 0.1 * len(others)):
+                covered |= set(range(at, at + 5))
+        assert got[i] == " ".join(w for j, w in enumerate(words) if j not in covered)
+        assert not set(menu) & set(got[i].split()) and got[i]
+
+
 def test_one_row_of_each_group_stays(spark):
     words = [f"w{i}" for i in range(204)]
     near = " ".join("new" if i in (20, 60, 100, 140) else w for i, w in enumerate(words))  # 180 of 220 passages shared
