@@ -7,6 +7,7 @@ a word, which is exact for word classes that hold all or no non-ASCII characters
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -87,6 +88,15 @@ def blocks(offsets: np.ndarray, size: int = BLOCK) -> Iterator[tuple[int, int]]:
         low = high
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. Arrow and the C library would keep it, and a
+    Python worker outlives its task."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+    if trim:
+        trim(0)
+
+
 def slices(batch: pa.RecordBatch, size: int = 4 * BLOCK) -> Iterator[pa.RecordBatch]:
     """Consecutive parts of a batch whose last column, its texts, holds at most ``size``
     bytes, one row at least. What is computed from a part is freed before the next."""
@@ -211,17 +221,19 @@ def map_texts(rows: DataFrame, keep: list[str], fields: str,
     each Arrow batch of texts: one array per field, one entry per text. ``fields``
     names them with their SQL types."""
     ship_package(rows.sparkSession)
-    source = rows.select(*[f"`{c}`" for c in keep], F.col(text).alias("text to read"))
+    # A kept text is sent once: it goes last and returns to its place.
+    others = [c for c in keep if c != text]
+    source = rows.select(*[f"`{c}`" for c in others], F.col(text).alias("text to read"))
     schema = T.StructType([rows.schema[c] for c in keep] + T.StructType.fromDDL(fields).fields)
+    order = [others.index(c) if c != text else len(others) for c in keep]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 made = compute(part.column(part.num_columns - 1))
-                yield pa.RecordBatch.from_arrays(part.columns[:-1] + made, names=schema.names)
+                yield pa.RecordBatch.from_arrays([part.column(i) for i in order] + made, names=schema.names)
                 part = made = None
-            # Arrow keeps freed memory for itself, and a Python worker outlives its task.
             batch = None
-            pa.default_memory_pool().release_unused()
+            release_memory()
 
     return source.mapInArrow(run, schema)

@@ -122,3 +122,15 @@ def test_benchmark_passages_are_found_by_row(spark, sf0001):
     kept = corpus_pipeline.drop_benchmark_passages(spark, docs, sf0001).collect()
     assert sorted(map(tuple, kept), key=repr) == sorted(rows[2:], key=repr)
     assert corpus_pipeline.drop_benchmark_passages(spark, docs.where("doc_id > 9"), sf0001).count() == 0
+
+
+def test_stages_keep_columns_with_clashing_names(spark, sf0001):
+    text = "The secret was password=hunter22 and that is all"  # made up
+    docs = spark.createDataFrame([(1, text, "a", 2, 3, None), (2, None, None, None, None, "x")],
+                                 "doc_id int, text string, spans string, row int, n_assign int, `clean text` string")
+    masked = corpus_pipeline.mask_secrets(spark, docs, sf0001)
+    assert masked.columns == docs.columns
+    assert sorted(masked.collect())[0].asDict() == {
+        "doc_id": 1, "text": text.replace("hunter22", "[secret]"), "spans": "a", "row": 2, "n_assign": 3, "clean text": None}
+    assert corpus_pipeline.drop_benchmark_passages(spark, docs, sf0001).columns == docs.columns
+    assert corpus_pipeline.keep_one_of_each_group(spark, docs, sf0001).count() == 2
