@@ -38,14 +38,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     with the median document. A document's own label is no help to it. If no document
     has a label, all stay.
     """
-    language, score = fresh_name(docs, "language"), fresh_name(docs, "language_score")
-    judged = predict_by_others(docs, docs.columns, (language, score))
+    row = fresh_name(docs, "row")
+    keyed = _with_row_keys(docs, row)
+    judged = predict_by_others(keyed, [row], ("language", "language_score"))
     if judged is None:
         return docs
-    judged = stored(judged, "judged-documents")
-    median = judged.where(F.col(language) != "und").agg(F.percentile_approx(score, 0.5)).first()[0]
-    least = LEAST_LANGUAGE_SCORE * (median or 0.0)
-    return judged.where((F.col(language) != "und") & (F.col(score) >= least)).select(docs.columns)
+    judged = stored(judged, "judged-languages")
+    median = judged.where("language <> 'und'").agg(F.percentile_approx("language_score", 0.5)).first()[0]
+    noise = (F.col("language") == "und") | (F.col("language_score") < LEAST_LANGUAGE_SCORE * (median or 0.0))
+    dropped = broadcast_if_small(judged.where(noise).select(row))
+    return keyed.join(dropped, row, "left_anti").select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -82,12 +84,13 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace secrets in the text by a mask and bring ``n_chars`` up to date."""
-    clean = fresh_name(docs, "clean_text")
-    masked = scan_secrets(docs, keep=docs.columns, clean_text=clean)
-    changed = ~F.col(clean).eqNullSafe(F.col("text"))
-    new = {"text": F.col(clean), "n_chars": F.when(changed, F.length(clean)).otherwise(F.col("n_chars"))
-           if "n_chars" in docs.columns else None}
-    return masked.select([new[c].cast(docs.schema[c].dataType).alias(c) if c in new else f"`{c}`" for c in docs.columns])
+    others = [c for c in docs.columns if c != "text"]
+    kept = {c: f"kept {c}" for c in others}  # so that no column clashes with those added
+    masked = scan_secrets(docs.withColumnsRenamed(kept), keep=list(kept.values()), clean_text="clean text")
+    new = {c: F.col(f"`{name}`") for c, name in kept.items()} | {"text": F.col("clean text")}
+    if "n_chars" in new:
+        new["n_chars"] = F.when(F.col("spans") != "", F.length("clean text")).otherwise(new["n_chars"])
+    return masked.select([new[c].cast(docs.schema[c].dataType).alias(c) for c in docs.columns])
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
