@@ -1,5 +1,5 @@
-"""What landed records tell about users and words: login sessions, a search
-index from words to records, and sudden bursts of a word."""
+"""What landed records tell about users and words: login sessions, active users,
+failed logins, a search index from words to records, and sudden bursts of a word."""
 
 from __future__ import annotations
 
@@ -63,6 +63,75 @@ def sessions(events: DataFrame) -> DataFrame:
         F.count_if(login).alias("logins"))
 
 
+def active_users(events: DataFrame) -> DataFrame:
+    """For each UTC hour with an event, the most users logged in at once (``peak``,
+    with those of its first instant) and how many were at its end (``at_end``).
+
+    Changes are added up by instant, and running totals restart every minute from one
+    summary row a minute, so no task orders the events of all users.
+    """
+    found = sessions(events)
+    changes = found.select(F.col("started_at").alias("at"), F.lit(1).alias("change")).unionAll(
+        found.where("ended_at IS NOT NULL").select("ended_at", F.lit(-1))).unionAll(
+        events.select("at.appended_ts", F.lit(0)))
+    instants = changes.groupBy("at").agg(F.sum("change").alias("change")).withColumn("minute", bucket_start("at", 60))
+    by_minute = Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    minutes = instants.groupBy("minute").agg(F.sum("change").alias("change")).select(
+        "minute", F.coalesce(F.sum("change").over(by_minute), F.lit(0)).alias("before"))
+    in_minute = Window.partitionBy("minute").orderBy("at")
+    active = instants.join(minutes, "minute").withColumn("active", F.col("before") + F.sum("change").over(in_minute))
+    hours = active.groupBy(bucket_start("at", HOUR).alias("hour_start")).agg(
+        F.max("active").alias("peak"), F.max_by("active", "at").alias("at_end"),
+        F.min_by(F.struct("at", (F.col("active") - F.col("change")).alias("active")), "at").alias("first"))
+    # What an hour inherits counts unless its very first instant already changed it.
+    inherited = F.when(F.col("first.at") > F.col("hour_start"), F.col("first.active"))
+    return hours.select("hour_start", F.greatest("peak", inherited).alias("peak"), "at_end")
+
+
+def login_attempts(records: DataFrame) -> DataFrame:
+    """Logins of named users, successful (``ok``) or not: ``user_name``, ``ok``, ``source`` and ``at``."""
+    words = F.split(decode_utf8("msg_value"), " ", -1)
+    fields = records.select(
+        _field(words, "user").alias("user_name"), _field(words, "action").alias("action"),
+        _field(words, "result").alias("result"), _field(words, "src").alias("source"),
+        F.struct("appended_ts", "part_no", "msg_offset").alias("at"))
+    return (fields.where((F.col("user_name") != "") & (F.col("result") != "") & (F.col("action") == "login"))
+            .select("user_name", (F.col("result") == "ok").alias("ok"), "source", "at"))
+
+
+def _counted_before(rows: DataFrame, counted: Column, name: str) -> DataFrame:
+    """``rows`` with the number of the user's earlier rows where ``counted`` holds.
+
+    Rows are ordered within each user's day only; what came before the day is one
+    summary row per user and day.
+    """
+    rows = rows.withColumn("counted", counted.cast("bigint")).withColumn(
+        "day", F.to_date(bucket_start("at.appended_ts", 24 * HOUR)))
+    earlier = (Window.unboundedPreceding, -1)
+    days = rows.groupBy("user_name", "day").agg(F.sum("counted").alias("counted")).select(
+        "user_name", "day", F.coalesce(
+            F.sum("counted").over(Window.partitionBy("user_name").orderBy("day").rowsBetween(*earlier)),
+            F.lit(0)).alias("past days"))
+    today = F.sum("counted").over(Window.partitionBy("user_name", "day").orderBy("at").rowsBetween(*earlier))
+    return (rows.withColumn(name, F.coalesce(today, F.lit(0))).join(days, ["user_name", "day"])
+            .withColumn(name, F.col(name) + F.col("past days")).drop("counted", "past days", "day"))
+
+
+def failure_runs(attempts: DataFrame) -> DataFrame:
+    """Each user's unbroken runs of failed logins, numbered from 1, with the number of
+    distinct sources and the time of the successful login that ended the run."""
+    failed = ~F.col("ok")
+    runs = _counted_before(attempts, F.col("ok"), "successes").groupBy("user_name", "successes").agg(
+        F.min(F.when(failed, F.col("at"))).alias("at"),
+        F.max(F.when(failed, F.col("at.appended_ts"))).alias("ended_at"),
+        F.count_if(failed).alias("failures"),
+        F.count_distinct(F.when(failed & (F.col("source") != ""), F.col("source"))).alias("sources"),
+        F.max(F.when(F.col("ok"), F.col("at.appended_ts"))).alias("succeeded_at"))
+    return _counted_before(runs.where("failures > 0"), F.lit(True), "run_no").select(
+        "user_name", (F.col("run_no") + 1).alias("run_no"), F.col("at.appended_ts").alias("started_at"),
+        "ended_at", "failures", "sources", "succeeded_at")
+
+
 def word_postings(records: DataFrame) -> DataFrame:
     """For each word, topic, partition and UTC day, the offsets of the records that hold the word."""
     words = F.array_distinct(split_words(decode_utf8("msg_value")))

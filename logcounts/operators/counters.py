@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logcounts.functions.time import bucket_start
@@ -331,3 +331,61 @@ def stored_files(listing: DataFrame) -> DataFrame:
                          F.regexp_replace("file_path", r"/[^/]*\z", "").alias("folder"))
             .agg(F.count(F.lit(1)).alias("files"), F.sum("file_bytes").alias("bytes"),
                  F.max("modified_at").alias("last_modified")))
+
+
+COUNTER = ["table_name", "row_key", "qualifier"]
+
+
+def counter_history(deltas: DataFrame) -> DataFrame:
+    """Every total that each counter ever had: ``table_name``, ``row_key``, ``qualifier``, ``since``, ``total``.
+
+    A write counts from its ``written_at`` until the same batch is written again, so each
+    delta row is one change at its own time and its reverse at the time of the next write.
+    """
+    rows = deltas.select(*DELTA_COLUMNS).dropDuplicates()
+    writes = rows.select(*BATCH, "written_at").distinct()
+    writes = writes.withColumn("replaced_at", F.lead("written_at").over(Window.partitionBy(*BATCH).orderBy("written_at")))
+    rows = rows.join(broadcast_if_small(writes), BATCH + ["written_at"])
+    changes = rows.select(*COUNTER, F.explode(F.array(
+        F.struct(F.col("written_at").alias("since"), F.col("delta").alias("change")),
+        F.struct(F.col("replaced_at").alias("since"), (-F.col("delta")).alias("change")))).alias("c"))
+    changes = changes.select(*COUNTER, "c.*").where("since IS NOT NULL")
+    changes = changes.groupBy(*COUNTER, "since").agg(checked_sum("change").alias("change"))
+    so_far = Window.partitionBy(*COUNTER).orderBy("since").rowsBetween(Window.unboundedPreceding, 0)
+    return changes.select(*COUNTER, "since", F.sum("change").over(so_far).alias("total"))
+
+
+def write_history(history: DataFrame, path: str) -> None:
+    """Store a history in the order of counters and time, so that a lookup skips all
+    files and row groups but those that hold its counter around its moment."""
+    order = [*COUNTER, "since"]
+    history.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(path)
+
+
+def past_total(history: DataFrame, table_name: str, row_key: str, qualifier: str, as_of) -> DataFrame:
+    """What a lookup of one counter returned at ``as_of``; 0 if it did not exist."""
+    known = history.where((F.col("table_name") == table_name) & (F.col("row_key") == row_key)
+                          & (F.col("qualifier") == qualifier) & (F.col("since") <= _ts(as_of)))
+    return known.agg(F.coalesce(F.max_by("total", "since"), F.lit(0)).alias("total"))
+
+
+def past_lookups(requests: DataFrame, history: DataFrame) -> DataFrame:
+    """What each lookup request returned when it was asked: ``request_id``, ``total``.
+
+    Requests are sorted in among the totals of their counter, one day at a time; the
+    total that a day starts with comes from one summary row per counter and day.
+    """
+    asked = requests.where("qualifier IS NOT NULL")
+    wanted = broadcast_if_small(asked.select(*COUNTER).distinct())
+    known = history.join(wanted, COUNTER, "left_semi")
+    rows = known.select(*COUNTER, F.col("since").alias("at"), "total", F.lit(None).cast("bigint").alias("request_id"))
+    rows = rows.unionAll(asked.select(*COUNTER, "requested_at", F.lit(None).cast("bigint"), "request_id"))
+    rows = rows.withColumn("day", bucket_start("at", 86_400))
+    by_day = Window.partitionBy(*COUNTER).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = rows.groupBy(*COUNTER, "day").agg(F.max_by("total", F.when(F.col("total").isNotNull(), F.col("at"))).alias("last"))
+    days = days.select(*COUNTER, "day", F.last("last", ignorenulls=True).over(by_day).alias("inherited"))
+    in_day = Window.partitionBy(*COUNTER, "day").orderBy("at").rangeBetween(Window.unboundedPreceding, 0)
+    found = rows.withColumn("latest", F.last("total", ignorenulls=True).over(in_day)).where("request_id IS NOT NULL")
+    answers = found.join(days, [*COUNTER, "day"]).select(
+        "request_id", F.coalesce("latest", "inherited", F.lit(0)).alias("total"))
+    return answers.unionAll(requests.where("qualifier IS NULL").select("request_id", F.lit(0).cast("bigint")))

@@ -1,4 +1,4 @@
-"""Sketches for word frequencies: count-min counts and heavy hitters.
+"""Sketches of words: count-min counts, heavy hitters, and distinct words over any time.
 
 A count-min sketch has ``depth`` rows of ``width`` counters. Every token adds 1
 to one counter per row, chosen by a per-row hash of the word; a word's estimate
@@ -20,6 +20,9 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logcounts.functions.time import bucket_start
+from logcounts.session import stored
+
 
 def sketch_width(eps: float) -> int:
     """Counters per row for an overcount of at most ``eps`` times all tokens."""
@@ -94,3 +97,45 @@ def distinct_words(token_rows: DataFrame, rsd: float = 0.01, by: list[str] | tup
     if by:
         return token_rows.groupBy(*by).agg(agg)
     return token_rows.agg(agg)
+
+
+# Log2 of a summary's registers: a standard error of 0.8%.
+SUMMARY_BITS = 14
+
+
+def hourly_summaries(token_rows: DataFrame, ts_col: str = "appended_ts") -> DataFrame:
+    """One mergeable summary of the distinct words of each UTC hour: ``hour_start``, ``summary``.
+
+    Words go in as hashes, since the sketch itself would skip empty words.
+    """
+    return (token_rows.groupBy(bucket_start(ts_col, 3600).alias("hour_start"))
+            .agg(F.hll_sketch_agg(F.xxhash64("word"), F.lit(SUMMARY_BITS)).alias("summary")))
+
+
+def distinct_between(summaries: DataFrame, start, end) -> DataFrame:
+    """Estimated distinct words of the whole hours from ``start`` to before ``end``, from summaries alone."""
+    hours = summaries.where((F.col("hour_start") >= F.lit(start)) & (F.col("hour_start") < F.lit(end)))
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("summary"))
+    return hours.agg(F.coalesce(estimate, F.lit(0)).cast("double").alias("distinct_words"))
+
+
+def _trailing(summaries: DataFrame, steps: int, hours: int) -> DataFrame:
+    """Each hour's union with those ``hours``, ``2 * hours`` ... before it, ``steps`` in all."""
+    later = F.explode(F.array(*[F.col("hour_start") + F.expr(f"INTERVAL {i * hours} HOURS") for i in range(steps)]))
+    return (summaries.select(later.alias("hour_start"), "summary")
+            .groupBy("hour_start").agg(F.hll_union_agg("summary").alias("summary")))
+
+
+def rolling_distinct(summaries: DataFrame) -> DataFrame:
+    """Distinct words of the last day and the last week at each hour that has a summary.
+
+    A week is put together from seven days, so each summary is merged 31 times, not 192.
+    """
+    days = stored(_trailing(summaries, 24, 1), "daily-summaries")
+    weeks = _trailing(days, 7, 24)
+
+    def estimated(df: DataFrame, name: str) -> DataFrame:
+        return df.select("hour_start", F.hll_sketch_estimate("summary").cast("double").alias(name))
+
+    return (summaries.select("hour_start").join(estimated(days, "last_day"), "hour_start")
+            .join(estimated(weeks, "last_week"), "hour_start"))

@@ -91,6 +91,26 @@ COUNTER_LOOKUP_SQL = (
     "FROM cells GROUP BY ALL) SELECT request_id, coalesce(t.total, 0)::BIGINT AS total "
     "FROM counter_lookups l LEFT JOIN t USING (table_name, row_key, qualifier)")
 
+
+def counter_lookup_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """What each lookup returned at the moment it was asked. The history of all totals is
+    written to ``out`` (default: a new folder) for :func:`operators.counters.past_total`."""
+    history = ctr.counter_history(tables.counter_deltas(spark, data_dir))
+    path = out or fresh_dir(spark, "counter-history")
+    ctr.write_history(history, path)
+    return ctr.past_lookups(tables.counter_lookups(spark, data_dir), spark.read.schema(history.schema).parquet(path))
+
+
+COUNTER_LOOKUP_HISTORY_SQL = """
+WITH known AS (SELECT DISTINCT l.request_id, l.qualifier AS wanted, l.row_key AS wanted_row, d.*
+    FROM counter_lookups l JOIN counter_deltas d ON d.table_name = l.table_name AND d.written_at <= l.requested_at),
+latest AS (SELECT *, max(written_at) OVER (PARTITION BY request_id, writer_id, batch_id) AS newest FROM known),
+found AS (SELECT request_id, sum(delta) AS total FROM latest
+    WHERE written_at = newest AND row_key = wanted_row AND qualifier = wanted GROUP BY request_id)
+SELECT request_id, coalesce(total, 0)::BIGINT AS total FROM counter_lookups LEFT JOIN found USING (request_id)
+"""
+
+
 def lookup_miss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lookup requests per table and outcome (hit, variant of a stored name,
     absent, unknown table, no name), to explain lookups that return zero."""

@@ -12,6 +12,7 @@ from logcounts.functions.time import bucket_start
 from logcounts.operators import sketches as sk
 from logcounts.operators import words as w
 from logcounts.plans.words import record_words
+from logcounts.session import stored
 from logcounts.sources import tables
 
 
@@ -43,3 +44,8 @@ def approx_distinct_words_per_hour(spark: SparkSession, data_dir: str) -> DataFr
     hourly = _landed_words(spark, data_dir).withColumn(
         "hour_start", bucket_start("appended_ts", 3600))
     return sk.distinct_words(hourly, by=["hour_start"])
+
+
+def distinct_words_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct words of the last day and week, hour by hour, from stored hourly summaries."""
+    return sk.rolling_distinct(stored(sk.hourly_summaries(_landed_words(spark, data_dir)), "hourly-summaries"))

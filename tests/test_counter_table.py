@@ -12,6 +12,7 @@ from logcounts.session import fresh_dir
 from logcounts.plans.counters import counter_tables_repair
 from logcounts.sources import counter_table
 from logcounts.sources.counter_table import CounterTable, CounterTableExists
+from logcounts.sources.schemas import COUNTER_DELTAS
 
 CELLS = "row_key string, family string, qualifier string, delta bigint"
 
@@ -299,3 +300,21 @@ def test_second_repair_finds_nothing(spark, sf0001, tmp_path):
     root = str(tmp_path / "tables")
     assert counter_tables_repair(spark, sf0001, root).count()
     assert counter_tables_repair(spark, sf0001, root).count() == 0
+
+
+def test_past_lookups_follow_rewritten_batches(spark, tmp_path):
+    at = lambda day, hour=0: dt.datetime(2026, 3, day, hour, tzinfo=dt.timezone.utc)
+    writes = [("t", "w", 0, at(2), "r", "c", "x", 5), ("t", "w", 1, at(3), "r", "d", "x", 7),
+              ("t", "w", 0, at(5), "r", "c", "x", 1), ("t", "w", 1, at(6), "r", "c", "y", 9)]
+    deltas = spark.createDataFrame(writes, COUNTER_DELTAS)
+    asked = [("x", at(1)), ("x", at(2)), ("x", at(2, 5)), ("x", at(4)), ("x", at(5)), ("x", at(7)), ("y", at(7)), (None, at(7)), ("z", at(7))]
+    requests = spark.createDataFrame([(i, "t", "r", name, moment) for i, (name, moment) in enumerate(asked)],
+                                     "request_id bigint, table_name string, row_key string, qualifier string, requested_at timestamp")
+    history = ctr.counter_history(deltas)
+    found = ctr.past_lookups(requests, history).orderBy("request_id").collect()
+    assert [r.total for r in found] == [0, 5, 5, 12, 8, 1, 9, 0, 0]
+    ctr.write_history(history, str(tmp_path / "history"))
+    stored = spark.read.parquet(str(tmp_path / "history"))
+    one = ctr.past_total(stored, "t", "r", "x", at(4))
+    assert one.first().total == 12
+    assert "EqualTo(table" in one._jdf.queryExecution().toString()

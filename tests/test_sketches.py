@@ -1,7 +1,10 @@
 """Sketch estimates against exact counts."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
+from logcounts.operators import sketches as sk
 from logcounts.plans import sketches, words
 
 
@@ -34,3 +37,26 @@ def test_distinct_words_within_five_percent(spark, sf001):
              .agg(F.countDistinct("word").alias("e")))
     rows = hourly.join(truth, "hour_start", "full").collect()
     assert rows and all(abs(r.distinct_words - r.e) <= 0.05 * r.e for r in rows)
+
+
+def test_rolling_distinct_words_within_five_percent(spark, sf001):
+    rolling = {r.hour_start: r for r in sketches.distinct_words_rolling(spark, sf001).collect()}
+    words_by_hour = {}
+    tokens = words.record_words(spark, sf001, keep=["appended_ts"])
+    for r in tokens.select(F.date_trunc("hour", "appended_ts").alias("hour"), "word").distinct().collect():
+        words_by_hour.setdefault(r.hour, set()).add(r.word)
+    assert set(rolling) == set(words_by_hour)
+    for hour, row in rolling.items():
+        for estimate, hours in ((row.last_day, 24), (row.last_week, 168)):
+            exact = len(set().union(*(found for other, found in words_by_hour.items()
+                                      if 0 <= (hour - other).total_seconds() < hours * 3600)))
+            assert abs(estimate - exact) <= 0.05 * exact
+
+
+def test_any_range_is_answered_from_summaries(spark):
+    rows = spark.range(5000).selectExpr("TIMESTAMP '2026-03-02 00:30:00' + make_interval(0, 0, 0, 0, id DIV 1000) AS appended_ts",
+                                        "IF(id = 0, '', CAST(id % 1500 AS STRING)) AS word")
+    summaries = sk.hourly_summaries(rows)
+    found = sk.distinct_between(summaries, dt.datetime(2026, 3, 2, 0), dt.datetime(2026, 3, 2, 2)).first()[0]
+    assert abs(found - 1501) <= 0.05 * 1501
+    assert sk.distinct_between(summaries, dt.datetime(2026, 3, 3), dt.datetime(2026, 3, 4)).first()[0] == 0
