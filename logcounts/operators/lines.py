@@ -13,9 +13,6 @@ from logcounts.session import stored
 
 VARIABLE = "<*>"
 
-# Positions of a template that are settled before the lines in work are stored again.
-STORE_EVERY = 4
-
 
 def line_words(value_col: str = "msg_value") -> Column:
     """For each line of a value, cut at U+000A, its words, cut at runs of U+0020.
@@ -61,17 +58,16 @@ def templates(lines: DataFrame, least: int = 10, share: float = 0.1) -> DataFram
         going = placed.where(ends.isNull()).withColumn("word", F.get("words", F.lit(at)))
         kept = going.groupBy("node", "in_node", "word").agg(F.sum("lines").alias("n")).where(
             (F.col("n") >= least) & (F.col("n") >= F.lit(share) * F.col("in_node"))).select("node", "word", F.lit(True).alias("stays"))
-        if nodes.where((F.col("distinct_lines") > 1)).isEmpty():
+        if nodes.where("distinct_lines > 1").isEmpty():
             break
         kept = stored(kept, "template-words")
         word = F.when(F.col("stays"), F.col("word")).otherwise(F.lit(VARIABLE))
         # A word "<*>" that stays reads like a variable part, and leads to the same template.
-        open_lines = going.join(broadcast_if_small(kept), ["node", "word"], "left").select(
+        going = going.join(broadcast_if_small(kept), ["node", "word"], "left").select(
             "topic", "words", "lines", "first_seen", "last_seen", F.concat("template", F.array(word)).alias("template"),
             F.md5(F.concat("node", word)).alias("node"))
+        open_lines = stored(going, "line-templates")
         at += 1
-        if at % STORE_EVERY == 0:
-            open_lines = stored(open_lines, "line-templates")
     return reduce(DataFrame.unionAll, done).groupBy("topic", F.array_join("template", " ").alias("template")).agg(
         F.sum("lines").alias("lines"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
 
