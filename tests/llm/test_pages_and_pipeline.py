@@ -70,6 +70,21 @@ def test_repeats_match_a_direct_search(spark):
         assert not set(menu) & set(got[i].split()) and got[i]
 
 
+def test_repetition_judges_pages_with_articles(spark):
+    notice = "<p>Read all our stories for one coin a week.</p>"  # made up, as are the pages
+    greeting = "<p>Welcome to the best site of the town.</p>"
+    pages = [(f"http://a.com/{i}", f"{greeting}<article><h2>What we know</h2><p>Tale{i} is told here, once{i}.</p>{notice}</article>")
+             for i in range(12)]
+    pages += [pages[0]] * 20
+    pages += [(f"http://b.com/{i}", f"<article><p>Tale{i} is told here.</p>{notice}</article>") for i in range(3)]
+    pages += [(f"http://c.com/{i}", f"<article><p>A tale that many pages have.</p></article><footer>{i}</footer>") for i in range(12)]
+    got = text_of(spark, pages)
+    assert [got[i] for i in range(12)] == [f"What we know Tale{i} is told here, once{i}." for i in range(12)]
+    assert got[12] == got[0]
+    assert got[32] == "Tale0 is told here. Read all our stories for one coin a week."
+    assert got[35] == "A tale that many pages have."
+
+
 def test_one_row_of_each_group_stays(spark):
     words = [f"w{i}" for i in range(204)]
     near = " ".join("new" if i in (20, 60, 100, 140) else w for i, w in enumerate(words))  # 180 of 220 passages shared
