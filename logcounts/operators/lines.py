@@ -31,44 +31,61 @@ def templates(lines: DataFrame, least: int = 10, share: float = 0.1) -> DataFram
     far, those words stay that at least ``least`` of the lines and at least ``share`` of
     them have next; others become ``<*>``.
 
-    Equal lines are counted first and go on as one row. Each position costs one small
-    aggregation; at most ``1 / share`` words stay after a template, so the words that stay are
-    few and are sent to the rows, not the rows to them. A line is done early when
-    fewer than ``least`` lines share its template so far (the rest varies), or when all
-    that share it are equal (the rest stays).
+    Equal lines are counted first and go on as one row. For each position one aggregation
+    counts the next words, which gives the figures of all longer templates, and one pass
+    hands the lines on with what is left of them. At most ``1 / share`` words stay after
+    a template, so templates are few and are sent to the lines, not the lines to them. A template
+    is done early when fewer than ``least`` lines share it (the rest varies), or when all
+    that share it are equal (the rest stays); its lines are then read no more.
     """
-    spread = lines.groupBy("topic", "words").agg(
+    def figures(distinct_lines: Column) -> list[Column]:
+        return [F.sum("lines").alias("lines"), distinct_lines.alias("distinct_lines"), F.min("first_seen").alias("first_seen"),
+                F.max("last_seen").alias("last_seen"), F.min("line").alias("line")]
+
+    every = lines.groupBy("topic", "words").agg(
         F.count(F.lit(1)).alias("lines"), F.min("appended_ts").alias("first_seen"),
         F.max("appended_ts").alias("last_seen"))
-    open_lines = stored(spread.withColumns({
-        "template": F.array().cast("array<string>"),
-        "node": F.md5(F.to_json(F.struct("topic", F.size("words").alias("size"))))}), "line-templates")
-    done, at = [], 0
-    while True:
-        size = F.size("words")
-        nodes = open_lines.groupBy("node").agg(F.sum("lines").alias("in_node"), F.count(F.lit(1)).alias("distinct_lines"))
-        # Nodes with fewer lines than can keep a word need no row here.
-        nodes = stored(nodes.where(F.col("in_node") >= least), "template-nodes")
-        placed = open_lines.join(broadcast_if_small(nodes), "node", "left")
-        rest = F.slice("words", F.lit(at + 1), size - at)
-        ends = F.when(F.col("in_node").isNull(), F.array_repeat(F.lit(VARIABLE), size - at)).when(
-            (F.col("distinct_lines") == 1) | (size == at), rest)
-        done.append(placed.where(ends.isNotNull()).withColumn("template", F.concat("template", ends)).select(
-            "topic", "template", "lines", "first_seen", "last_seen"))
-        going = placed.where(ends.isNull()).withColumn("word", F.get("words", F.lit(at)))
-        kept = going.groupBy("node", "in_node", "word").agg(F.sum("lines").alias("n")).where(
-            (F.col("n") >= least) & (F.col("n") >= F.lit(share) * F.col("in_node"))).select("node", "word", F.lit(True).alias("stays"))
-        if nodes.where("distinct_lines > 1").isEmpty():
-            break
-        kept = stored(kept, "template-words")
-        word = F.when(F.col("stays"), F.col("word")).otherwise(F.lit(VARIABLE))
+    every = stored(every.withColumn("line", F.monotonically_increasing_id()), "distinct-lines")
+    goes_on = (F.col("left") > 0) & (F.col("lines") >= least) & (F.col("distinct_lines") > 1)
+
+    def numbered(found: DataFrame) -> DataFrame:
+        return stored(found.withColumns({"node": F.monotonically_increasing_id(), "open": goes_on}), "template-nodes")
+
+    nodes = numbered(every.groupBy("topic", F.size("words").alias("left")).agg(*figures(F.count(F.lit(1))))
+                     .withColumn("template", F.array().cast("array<string>")))
+    roots = broadcast_if_small(nodes.where("open").select(F.col("topic").alias("of topic"), "left", "node"))
+    open_lines = every.join(roots, F.col("topic").eqNullSafe(F.col("of topic")) & (F.size("words") == F.col("left"))).select(
+        "node", F.col("words").alias("rest"), "lines", "first_seen", "last_seen", "line")
+    done = [nodes.where("NOT open")]
+    while not nodes.where("open").isEmpty():
+        parents = broadcast_if_small(nodes.where("open").select(
+            F.col("node").alias("parent"), "topic", "left", "template", F.col("lines").alias("in_node")))
+        word = F.get("rest", F.lit(0))
+        counts = open_lines.groupBy(F.col("node").alias("parent"), word.alias("word")).agg(*figures(F.count(F.lit(1))))
+        stays = (F.col("lines") >= least) & (F.col("lines") >= F.lit(share) * F.col("in_node"))
         # A word "<*>" that stays reads like a variable part, and leads to the same template.
-        going = going.join(broadcast_if_small(kept), ["node", "word"], "left").select(
-            "topic", "words", "lines", "first_seen", "last_seen", F.concat("template", F.array(word)).alias("template"),
-            F.md5(F.concat("node", word)).alias("node"))
-        open_lines = stored(going, "line-templates")
-        at += 1
-    return reduce(DataFrame.unionAll, done).groupBy("topic", F.array_join("template", " ").alias("template")).agg(
+        counts = counts.join(parents.select("parent", "in_node"), "parent").withColumn(
+            "word", F.when(stays, F.col("word")).otherwise(F.lit(VARIABLE)))
+        longer = counts.groupBy("parent", "word").agg(*figures(F.sum("distinct_lines"))).join(parents.drop("in_node"), "parent")
+        nodes = numbered(longer.withColumns({"template": F.concat("template", F.array("word")), "left": F.col("left") - 1}))
+        done.append(nodes.where("NOT open"))
+        place = F.struct("node", "open")
+        known = broadcast_if_small(nodes.select("parent", "word", place.alias("known")))
+        other = broadcast_if_small(nodes.where(F.col("word") == VARIABLE).select("parent", place.alias("other")))
+        going = (open_lines.withColumnRenamed("node", "parent").withColumn("word", word)
+                 .join(known, ["parent", "word"], "left").join(other, "parent", "left")
+                 .withColumn("next", F.coalesce("known", "other")).where("next.open"))
+        open_lines = stored(going.select("next.node", F.slice("rest", F.lit(2), F.size("rest")).alias("rest"), "lines",
+                                         "first_seen", "last_seen", "line"), "open-lines")
+
+    columns = ["topic", "template", "lines", "first_seen", "last_seen"]
+    ended = reduce(DataFrame.unionAll, [part.select(*columns, "left", "line") for part in done])
+    rest_stays = (F.col("left") > 0) & (F.col("lines") >= least)
+    varied = ended.where(~rest_stays).withColumn("template", F.concat("template", F.array_repeat(F.lit(VARIABLE), F.col("left"))))
+    alike = every.select("line", "words").join(broadcast_if_small(ended.where(rest_stays)), "line").withColumn(
+        "template", F.concat("template", F.slice("words", F.size("template") + 1, F.col("left"))))
+    return varied.select(columns).unionAll(alike.select(columns)).groupBy(
+        "topic", F.array_join("template", " ").alias("template")).agg(
         F.sum("lines").alias("lines"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
 
 

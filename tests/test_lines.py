@@ -80,3 +80,21 @@ def test_templates_of_odd_lines(spark):
     assert got == {"user <*> left": 42, "<*> <*>": 1, " ".join(["x"] * 3000): 11}
     assert ln.templates(split.limit(0)).count() == 0
     assert ln.words_together(split.limit(0)).count() == 0
+
+
+def test_settled_lines_are_read_no_more(spark, monkeypatch):
+    # Lines made up for this test; only "job" and the topic without a name need a second look.
+    texts = [("t", ["job", f"j{i}"]) for i in range(30)] + [(None, ["job", f"j{i}"]) for i in range(30)] + [("t", ["rare", "x", "y"])]
+    lines = spark.createDataFrame(texts, "topic string, words array<string>").selectExpr(
+        "*", "TIMESTAMP '2026-03-02 00:00:00' AS appended_ts")
+    written, stored = [], ln.stored
+
+    def counted(df, name):
+        found = stored(df, name)
+        written.append(found.count() if {"words", "rest"} & set(found.columns) else 0)
+        return found
+
+    monkeypatch.setattr(ln, "stored", counted)
+    got = {(r.topic, r.template): r.lines for r in ln.templates(lines).collect()}
+    assert got == {("t", "job <*>"): 30, (None, "job <*>"): 30, ("t", "<*> <*> <*>"): 1}
+    assert sum(written) == 61 + 60
