@@ -132,20 +132,27 @@ def failure_runs(attempts: DataFrame) -> DataFrame:
         "ended_at", "failures", "sources", "succeeded_at")
 
 
+WORD_PLACE = ["word", "topic", "part_no", "day"]
+
+
 def word_postings(records: DataFrame) -> DataFrame:
-    """For each word, topic, partition and UTC day, the offsets of the records that hold the word."""
+    """For each word, topic, partition and UTC day, the offsets of the records that hold
+    the word.
+
+    ``records`` may hold copies: they share their offset, which is listed once, so texts
+    are neither compared nor shuffled.
+    """
     words = F.array_distinct(split_words(decode_utf8("msg_value")))
     day = F.to_date(bucket_start("appended_ts", 24 * HOUR))
-    return (records.select(*RECORD_KEY, day.alias("day"), F.explode(words).alias("word")).where("word <> ''")
-            .groupBy("word", "topic", "part_no", "day")
-            .agg(F.sort_array(F.collect_list("msg_offset")).alias("offsets")))
+    places = records.select(*RECORD_KEY, day.alias("day"), F.explode(words).alias("word")).where("word <> ''")
+    return (places.groupBy(*WORD_PLACE)
+            .agg(F.sort_array(F.array_distinct(F.collect_list("msg_offset"))).alias("offsets")))
 
 
 def write_index(postings: DataFrame, path: str) -> None:
     """Store postings in the order of their words, so that each file, and each row
     group in it, covers a narrow range of words and a lookup skips all others."""
-    order = ["word", "topic", "part_no", "day"]
-    postings.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(path)
+    postings.repartitionByRange(*WORD_PLACE).sortWithinPartitions(*WORD_PLACE).write.parquet(path)
 
 
 def find_word(index: DataFrame, word: str) -> DataFrame:

@@ -109,8 +109,7 @@ def words_together(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_search_index(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Index all records by word, written to ``out`` (default: a new folder) for :func:`activity.find_word`."""
-    records = rec.distinct_records(tables.topic_messages(spark, data_dir), ["appended_ts", "msg_value"])
-    postings = activity.word_postings(records)
+    postings = activity.word_postings(tables.topic_messages(spark, data_dir))
     path = out or fresh_dir(spark, "search-index")
     activity.write_index(postings, path)
     return spark.read.schema(postings.schema).parquet(path)

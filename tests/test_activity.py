@@ -41,3 +41,10 @@ def test_lookup_finds_records_and_skips_other_words(spark, sf0001, tmp_path):
 def test_bursts_without_records(spark):
     hourly = spark.createDataFrame([], "hour_start timestamp, word string, n bigint")
     assert activity.bursts(hourly, None).count() == 0
+
+
+def test_copies_are_listed_once(spark):
+    rows = spark.createDataFrame([("t", 0, 5, b"a b a"), ("t", 0, 3, b"a"), ("t", 0, 5, b"a b a")],
+                                 "topic string, part_no int, msg_offset bigint, msg_value binary")
+    found = activity.word_postings(rows.selectExpr("*", "TIMESTAMP '2026-03-02 00:00:00' AS appended_ts")).collect()
+    assert {r.word: r.offsets for r in found} == {"a": [3, 5], "b": [5]}
