@@ -4,10 +4,12 @@ with null, empty and repeated texts, rows that share an id, and rows without one
 import hashlib
 import itertools
 import os
+import random
 import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -222,6 +224,20 @@ def test_appended_text_keeps_earlier_prefixes(ranks):
     assert encoder.last_tokens(b" thermal", start[:5]) == encoder.last_tokens(b" thermal")
 
 
+def test_all_pieces_of_a_column_are_encoded_together(ranks):
+    draw = random.Random(1)
+    # Made-up words of every length, some longer than the pieces that are worked on together.
+    words = ["".join(draw.choices("aeinrst'é1 \n-", k=draw.randrange(1, 60))) for _ in range(3000)]
+    column = ["x" * 500 + " y", None, "", *map(" ".join, zip(*[iter(words)] * 10)), "\x1c\x85  's 'street\t\t'll"]
+    library = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoder = Encoder(ranks)
+    ids, bounds = encoder.encode(pa.array(column))
+    data, ends = encoder.decode(ids, bounds)
+    for i, text in enumerate(column):
+        assert ids[bounds[i]:bounds[i + 1]].tolist() == library.encode_ordinary(text or "")
+        assert data[ends[i]:ends[i + 1]].tobytes() == (text or "").encode()
+
+
 def test_word_model_and_suffix_tree_scores(docs):
     found = by_id(score_documents(docs))
     tokens = {i: (t or "").encode().lower().split() + [None] for i, t in enumerate(TEXTS)}
